@@ -121,11 +121,17 @@ def run_sql_extract(
     views: dict[str, DataFrame],
     as_of: dt.date | str | None = None,
     keep_client: bool = False,
+    extra_columns: list[str] | None = None,
 ) -> DataFrame:
-    """Run one SQL extract over the given silver datasets."""
+    """Run one SQL extract over the given silver datasets.
+
+    ``keep_client`` adds the tenant column, ``extra_columns`` further select
+    items (such as ``u.load_date AS _load_date``) after the extract columns.
+    """
     register_views(spark, views)
     alias = CLIENT_ALIAS.get(sql) if keep_client else None
-    text = sql.replace("{client}", f",\n  {alias}.client_code AS client_code" if alias else "")
+    items = ([f"{alias}.client_code AS client_code"] if alias else []) + list(extra_columns or [])
+    text = sql.replace("{client}", "".join(f",\n  {i}" for i in items))
     if ":as_of" in text:
         return spark.sql(text, args={"as_of": resolve_as_of(as_of)})
     return spark.sql(text)
