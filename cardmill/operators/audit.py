@@ -95,3 +95,12 @@ def apply_transforms(df: DataFrame, transforms: Iterable[Transform]) -> DataFram
 def silver_form(df: DataFrame, dataset: str, as_of: dt.date | str | None = None) -> DataFrame:
     """A delivered dataset with its silver audit columns."""
     return df.transform(add_audit_columns(batch_id(dataset), as_of))
+
+
+# DuckDB statements of the audit transforms for a run dated today.
+AUDIT_COLUMNS_DUCKDB_SQL = """
+SELECT *, 'cards_data' AS batch_id, current_date AS create_date, 'cpprod' AS create_user,
+       current_date AS update_date, CAST(NULL AS VARCHAR) AS update_user
+FROM cards
+"""
+AUDIT_COLUMNS_LEGACY_DUCKDB_SQL = "SELECT *, current_date AS create_date, 'cpprod' AS create_user FROM cardholders"

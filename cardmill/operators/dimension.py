@@ -206,3 +206,33 @@ WHERE UserId IN (SELECT DISTINCT UserId FROM holder_versions WHERE UserId IS NOT
    OR UserId = {chosen}
 ORDER BY UserId, StartDate
 """
+
+
+SET_ACTIVE_FLAG_DUCKDB_SQL = "SELECT " + ", ".join(
+    "'A' AS ActiveStatus" if n == "ActiveStatus" else n for n in DIMENSION_NAMES
+) + " FROM holder_versions"
+
+ROW_FINGERPRINT_DUCKDB_SQL = (
+    "SELECT UserId, StartDate, ActiveStatus, md5(concat_ws('||', "
+    + ", ".join(f"CAST({c} AS VARCHAR)" for c in TRACKED_COLUMNS)
+    + ")) AS fingerprint FROM holder_versions"
+)
+
+NULL_SAFE_FINGERPRINT_DUCKDB_SQL = (
+    "SELECT UserId, StartDate, ActiveStatus, md5(concat_ws('|', "
+    + ", ".join(
+        f"CASE WHEN {c} IS NULL THEN '~' ELSE CAST(length(CAST({c} AS VARCHAR)) AS VARCHAR) || ':' || CAST({c} AS VARCHAR) END"
+        for c in TRACKED_COLUMNS
+    )
+    + ")) AS fingerprint FROM holder_versions"
+)
+
+USER_ATTRIBUTE_CHANGES_DUCKDB_SQL = f"""
+WITH k AS (SELECT UserId FROM holder_versions WHERE UserId IS NOT NULL GROUP BY UserId
+           HAVING count(*) = count(DISTINCT StartDate) AND count(StartDate) = count(*)),
+r AS (SELECT v.*, row_number() OVER (PARTITION BY v.UserId ORDER BY v.StartDate) AS rn,
+             {", ".join(f"lag({c}) OVER (PARTITION BY v.UserId ORDER BY v.StartDate) AS p_{c}" for c in TRACKED_COLUMNS)}
+      FROM holder_versions v JOIN k ON v.UserId = k.UserId)
+SELECT UserId, StartDate, list_sort(list_filter([{", ".join(f"CASE WHEN {c} IS DISTINCT FROM p_{c} THEN '{c}' END" for c in TRACKED_COLUMNS)}], lambda x: x IS NOT NULL)) AS changed_columns
+FROM r WHERE rn > 1
+"""

@@ -212,3 +212,77 @@ def silver_views(
         "cards": silver_form(cards, "cards", as_of),
         "transactions": silver_form(card_txns, "transactions", as_of),
     }
+
+
+# DuckDB statements of the same extracts over the delivered tables (views
+# cardholders, cards, card_txns), with the audit values inlined for a run
+# dated today; the test suite compares them with the Spark extracts.
+_AUDIT_DUCKDB = (
+    "'{batch}' AS BatchId, current_date AS CreateDate, 'cpprod' AS CreateUser, '{process}' AS CreateProcess, "
+    "current_date AS UpdateDate, CAST(NULL AS VARCHAR) AS UpdateUser, '' AS UpdateProcess"
+)
+_MONEY_DUCKDB = (
+    "CASE WHEN regexp_matches(replace({c}, '$', ''), '" + MONEY_SQL_PATTERN + "') "
+    "THEN CAST(replace({c}, '$', '') AS DOUBLE) END"
+)
+
+_CARD_EXTRACT_DUCKDB = """
+SELECT c.client_id AS UserId, u.name AS UserName, c.id AS CardId, c.card_number AS CardNumber,
+       c.card_type AS CardType, c.card_brand AS CardBrand, c.expires AS ExpireeDate, c.cvv AS CardCVV,
+       c.num_cards_issued AS NumCards, c.credit_limit AS CreditLimit, c.acct_open_date AS OpenDate,
+       '' AS CloseDate, c.year_pin_last_changed AS PinChangeYear,
+       CASE WHEN c.has_chip = 'YES' THEN 'Y' WHEN c.has_chip = 'NO' THEN 'N' END AS ChipInd,
+       CASE WHEN c.card_on_dark_web = 'YES' THEN 'Y' ELSE 'N' END AS DarkWebInd, {audit}
+FROM cards c JOIN cardholders u ON c.client_id = u.id
+WHERE upper(c.card_type) LIKE '%{word}%'
+"""
+DEBIT_CARD_EXTRACT_DUCKDB_SQL = _CARD_EXTRACT_DUCKDB.format(
+    audit=_AUDIT_DUCKDB.format(batch="cards_data", process="DebitCardExtract"), word="DEBIT"
+)
+CREDIT_CARD_EXTRACT_DUCKDB_SQL = _CARD_EXTRACT_DUCKDB.format(
+    audit=_AUDIT_DUCKDB.format(batch="cards_data", process="CreditCardExtract"), word="CREDIT"
+)
+
+CREDIT_LIMIT_BY_CLIENT_DUCKDB_SQL = (
+    "SELECT client_id, sum(" + _MONEY_DUCKDB.format(c="credit_limit") + ") AS total_credit_limit FROM cards GROUP BY 1"
+)
+
+
+def users_extract_duckdb_sql(users_where: str = "TRUE") -> str:
+    """Users extract over the cardholders rows matching ``users_where``."""
+    return f"""
+SELECT current_date AS StartDate, CAST(NULL AS DATE) AS EndDate, u.id AS UserId, u.name AS UserName,
+       u.gender AS Gender, u.birth_year AS BirthYear, u.birth_month AS BirthMonth, u.current_age AS CurrentAge,
+       u.retirement_age AS RetirementAge, u.address AS UserAddress1, u.latitude AS UserAddress2,
+       u.longitude AS UserAddress3, u.per_capita_income AS PerCapitaIncome, u.yearly_income AS UserIncome,
+       u.total_debt AS UserDebt, u.credit_score AS CreditScore, l.total_credit_limit AS TotalCreditLimit,
+       u.num_credit_cards AS NumOfCards, 'users_data' AS BatchId, 'A' AS ActiveStatus, current_date AS CreateDate,
+       'cpprod' AS CreateUser, 'UsersExtract' AS CreateProcess, current_date AS UpdateDate,
+       CAST(NULL AS VARCHAR) AS UpdateUser, '' AS UpdateProcess
+FROM cardholders u LEFT JOIN ({CREDIT_LIMIT_BY_CLIENT_DUCKDB_SQL}) l ON u.id = l.client_id
+WHERE {users_where}
+"""
+
+
+USERS_EXTRACT_DUCKDB_SQL = users_extract_duckdb_sql()
+
+TRANSACTIONS_EXTRACT_DUCKDB_SQL = """
+SELECT *, 'transactions_data' AS batch_id, current_date AS create_date, 'cpprod' AS create_user,
+       current_date AS update_date, CAST(NULL AS VARCHAR) AS update_user
+FROM card_txns
+"""
+
+_TRANSACTION_EXTRACT_DUCKDB = """
+SELECT t.client_id AS UserId, u.name AS UserName, t.id AS TransId, t.date AS TransDate, t.card_id AS CardId,
+       c.card_brand AS CardBrand, c.card_type AS CardType, c.card_number AS CardNumber, t.amount AS TransAmount,
+       t.use_chip AS TransType, t.merchant_id AS MerchantId, t.merchant_city AS MerchantCity,
+       t.merchant_state AS MerchantState, t.zip AS ZipCode, t.mcc AS MCC, t.errors AS TransErrors, {audit}
+FROM card_txns t JOIN cards c ON t.card_id = c.id AND c.card_type = '{card_type}'
+LEFT JOIN cardholders u ON t.client_id = u.id
+"""
+DEBIT_TRANSACTIONS_EXTRACT_DUCKDB_SQL = _TRANSACTION_EXTRACT_DUCKDB.format(
+    audit=_AUDIT_DUCKDB.format(batch="transactions_data", process="DebitTransactionsExtract"), card_type="Debit"
+)
+CREDIT_TRANSACTIONS_EXTRACT_DUCKDB_SQL = _TRANSACTION_EXTRACT_DUCKDB.format(
+    audit=_AUDIT_DUCKDB.format(batch="transactions_data", process="CreditTransactionsExtract"), card_type="Credit"
+)

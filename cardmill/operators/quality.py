@@ -189,7 +189,7 @@ r AS (
       CASE WHEN k.kid IS NULL THEN 'unknown_card' END,
       CASE WHEN t.client_id IS NULL THEN 'null_user' END,
       CASE WHEN NOT coalesce(regexp_matches(t.date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
-                AND try_strptime(t.date, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false) THEN 'bad_date' END], x -> x IS NOT NULL)) AS reasons
+                AND try_strptime(t.date, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false) THEN 'bad_date' END], lambda x: x IS NOT NULL)) AS reasons
   FROM card_txns t LEFT JOIN k ON t.card_id = k.kid
 )
 SELECT id, reasons FROM r WHERE len(reasons) > 0
@@ -315,3 +315,42 @@ SELECT o.id, o.card_type, CASE WHEN upper(o.card_type) LIKE '%DEBIT%' THEN 'debi
        (SELECT count(*) FROM card_txns t WHERE t.card_id = o.id) AS txn_rows
 FROM o
 """
+
+
+CREDIT_UTILIZATION_BY_USER_DUCKDB_SQL = f"""
+WITH l AS ({KEEP_LATEST_PER_KEY_DUCKDB_SQL}),
+c AS (SELECT client_id, sum(CASE WHEN regexp_matches(replace(credit_limit, '$', ''), '^-?([0-9]+([.][0-9]*)?|[.][0-9]+)$')
+                             THEN CAST(replace(credit_limit, '$', '') AS DOUBLE) END) AS total_credit_limit
+      FROM cards GROUP BY 1)
+SELECT l.id, l.total_debt, c.total_credit_limit,
+       CASE WHEN l.total_debt IS NOT NULL AND c.total_credit_limit IS NOT NULL AND c.total_credit_limit <> 0
+            THEN l.total_debt / c.total_credit_limit END AS utilization
+FROM l LEFT JOIN c ON l.id = c.client_id
+"""
+
+USER_CARD_COUNT_RECONCILIATION_DUCKDB_SQL = f"""
+WITH l AS ({KEEP_LATEST_PER_KEY_DUCKDB_SQL}),
+a AS (SELECT client_id, count(DISTINCT id) AS actual FROM cards WHERE client_id IS NOT NULL GROUP BY 1)
+SELECT l.id, l.num_credit_cards AS declared, coalesce(a.actual, 0) AS actual
+FROM l LEFT JOIN a ON l.id = a.client_id
+WHERE l.num_credit_cards IS NULL OR l.num_credit_cards <> coalesce(a.actual, 0)
+"""
+
+
+def _null_profile_duckdb(tables: dict[str, list[str]]) -> str:
+    parts = [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+        f"count(*) - count({c}) AS nulls, count(DISTINCT {c}) AS distinct_values FROM {t}"
+        for t, cols in tables.items()
+        for c in cols
+    ]
+    return "\nUNION ALL ".join(parts)
+
+
+def _delivered_columns() -> dict[str, list[str]]:
+    from cardmill.schemas import DATASET_TABLES, DECLARED_COLUMNS
+
+    return {table: [n for n, _ in DECLARED_COLUMNS[ds]] + ["client_code", "load_date"] for ds, table in DATASET_TABLES.items()}
+
+
+NULL_PROFILE_BY_COLUMN_DUCKDB_SQL = _null_profile_duckdb(_delivered_columns())

@@ -277,3 +277,119 @@ def scd1_upsert(
 
 def _null_like(df: DataFrame, name: str) -> Column:
     return F.lit(None).cast(df.schema[name].dataType)
+
+
+# DuckDB statements of the merges, written the direct way (correlated EXISTS
+# per row) as an independent check of the co-group plan above.  The source
+# is the users extract of cardholders delivered on ``load_date`` dated today.
+def _fp_duckdb(alias: str, tracked) -> str:
+    return "md5(concat_ws('||', " + ", ".join(f"CAST({alias}.{c} AS VARCHAR)" for c in tracked) + "))"
+
+
+def scd2_duckdb_sql(
+    load_date: str = "2024-02-05",
+    spec: ScdSpec = DEFAULT_SPEC,
+    empty_target: bool = False,
+    classify: bool = False,
+) -> str:
+    from cardmill.operators.extracts import users_extract_duckdb_sql
+
+    source = users_extract_duckdb_sql(f"u.load_date = DATE '{load_date}'")
+    target = "SELECT * FROM holder_versions" + (" WHERE FALSE" if empty_target else "")
+    ctes = f"""
+WITH s AS (SELECT *, {_fp_duckdb('z', spec.tracked)} AS h FROM (SELECT DISTINCT * FROM ({source})) z),
+t AS (SELECT *, {_fp_duckdb('y', spec.tracked)} AS h FROM ({target}) y)"""
+    matched = "EXISTS (SELECT 1 FROM t WHERE t.UserId = s.UserId AND t.ActiveStatus = 'A')"
+    changed = "EXISTS (SELECT 1 FROM t WHERE t.UserId = s.UserId AND t.ActiveStatus = 'A' AND t.h <> s.h)"
+    if classify:
+        return ctes + f"""
+SELECT UserId, CASE WHEN NOT {matched} THEN 'insert' WHEN {changed} THEN 'update' ELSE 'unchanged' END AS action FROM s"""
+    closes = "(t.ActiveStatus = 'A' AND EXISTS (SELECT 1 FROM s WHERE s.UserId = t.UserId AND s.h <> t.h))"
+    if spec.soft_delete:
+        closes = f"({closes} OR (t.ActiveStatus = 'A' AND NOT EXISTS (SELECT 1 FROM s WHERE s.UserId = t.UserId)))"
+
+    def cols(values: dict[str, str], alias: str) -> str:
+        return ", ".join(f"{values.get(n, f'{alias}.{n}')} AS {n}" for n in DIMENSION_NAMES)
+
+    kept = cols(
+        {
+            "ActiveStatus": f"CASE WHEN {closes} THEN 'D' ELSE t.ActiveStatus END",
+            "EndDate": f"CASE WHEN {closes} THEN current_date ELSE t.EndDate END",
+        },
+        "t",
+    )
+    new_values = {
+        "StartDate": "current_date",
+        "EndDate": "CAST(NULL AS DATE)",
+        "ActiveStatus": "'A'",
+        "CreateDate": "s.CreateDate" if spec.carry_create else "CAST(NULL AS DATE)",
+        "CreateUser": "s.CreateUser" if spec.carry_create else "CAST(NULL AS VARCHAR)",
+        "CreateProcess": "CAST(NULL AS VARCHAR)",
+        "UpdateDate": "current_date",
+        "UpdateUser": "'cpprod'",
+        "UpdateProcess": "CAST(NULL AS VARCHAR)",
+    }
+    for n in spec.new_version_nulls:
+        new_values[n] = f"CAST(NULL AS {'DOUBLE' if n == 'TotalCreditLimit' else 'VARCHAR'})"
+    first_values = {
+        "StartDate": "current_date",
+        "EndDate": "CAST(NULL AS DATE)",
+        "ActiveStatus": "'A'",
+        "CreateDate": "current_date",
+        "CreateUser": "'cpprod'",
+        "CreateProcess": "CAST(NULL AS VARCHAR)",
+        "UpdateDate": "CAST(NULL AS DATE)",
+        "UpdateUser": "CAST(NULL AS VARCHAR)",
+        "UpdateProcess": "CAST(NULL AS VARCHAR)",
+    }
+    return ctes + f"""
+SELECT {kept} FROM t
+UNION ALL SELECT {cols(new_values, 's')} FROM s WHERE {changed}
+UNION ALL SELECT {cols(first_values, 's')} FROM s WHERE NOT {matched}"""
+
+
+SCD2_APPLY_DUCKDB_SQL = scd2_duckdb_sql()
+SCD2_APPLY_FIRST_LOAD_DUCKDB_SQL = scd2_duckdb_sql("2024-01-05", empty_target=True)
+SCD2_SOFT_DELETE_DUCKDB_SQL = scd2_duckdb_sql(spec=ScdSpec(soft_delete=True))
+SCD2_CARRY_CREATE_COLUMNS_DUCKDB_SQL = scd2_duckdb_sql(spec=CARRY_SPEC)
+SCD2_CHANGE_CLASSIFICATION_DUCKDB_SQL = scd2_duckdb_sql(classify=True)
+
+_USER_COLUMNS = [
+    "id", "name", "current_age", "retirement_age", "birth_year", "birth_month", "gender", "address", "latitude",
+    "longitude", "per_capita_income", "yearly_income", "total_debt", "credit_score", "num_credit_cards",
+    "client_code", "load_date",
+]
+
+
+def scd1_upsert_duckdb_sql(load_date: str = "2024-02-05") -> str:
+    updated = ("yearly_income", "total_debt")
+    kept = ", ".join(
+        f"CASE WHEN s.id IS NOT NULL THEN s.{c} ELSE t.{c} END AS {c}" if c in updated else f"t.{c}" for c in _USER_COLUMNS
+    )
+    inserted = ", ".join("CAST(NULL AS VARCHAR) AS name" if c == "name" else f"s.{c}" for c in _USER_COLUMNS)
+    return f"""
+WITH t AS (SELECT * FROM cardholders WHERE load_date = DATE '2024-01-05'),
+s AS (SELECT DISTINCT * FROM cardholders WHERE load_date = DATE '{load_date}')
+SELECT {kept}, DATE '2024-01-05' AS create_date, 'cpprod' AS create_user,
+       CASE WHEN s.id IS NOT NULL THEN current_date END AS update_date,
+       CASE WHEN s.id IS NOT NULL THEN 'cpprod' END AS update_user
+FROM t LEFT JOIN s ON t.id = s.id
+UNION ALL
+SELECT {inserted}, current_date, 'cpprod', current_date, 'cpprod'
+FROM s WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.id = s.id)
+"""
+
+
+SCD1_UPSERT_DUCKDB_SQL = scd1_upsert_duckdb_sql()
+
+SCD_TRIAL_CHANGE_SET_DUCKDB_SQL = """
+WITH f AS (SELECT DISTINCT * FROM cardholders WHERE load_date = DATE '2024-01-05'),
+ids AS (SELECT id, row_number() OVER (ORDER BY id) AS r FROM (SELECT DISTINCT id FROM f WHERE id IS NOT NULL ORDER BY id LIMIT 21)),
+mx AS (SELECT max(id) AS m FROM cardholders)
+SELECT CASE WHEN ids.r = 21 THEN mx.m + 1 ELSE f.id END AS id, f.name, f.current_age, f.retirement_age, f.birth_year,
+       f.birth_month, f.gender, f.address, f.latitude, f.longitude, f.per_capita_income,
+       CASE WHEN ids.r <= 11 THEN 100000.0 ELSE f.yearly_income END AS yearly_income,
+       CASE WHEN ids.r <= 11 THEN 100000.0 ELSE f.total_debt END AS total_debt,
+       f.credit_score, f.num_credit_cards, f.client_code, f.load_date
+FROM f JOIN ids ON f.id = ids.id, mx
+"""
