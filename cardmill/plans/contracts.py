@@ -76,3 +76,32 @@ def conformance_report(spark: SparkSession, df: DataFrame, contracts: DataFrame,
         .otherwise("cast")
     )
     return both.select("column_name", status.alias("status"), "declared_type", "actual_type")
+
+
+# DuckDB statements of the contract jobs.  The debit transaction extract's
+# column types are listed as the Spark extract produces them.
+def create_contract_tables_duckdb_sql(client: str = "y01") -> str:
+    return f"""
+SELECT contract_name, '{client}_' || contract_name AS table_name,
+       string_agg(column_name || ' ' || upper(data_type), ', ' ORDER BY position) AS columns
+FROM extract_contract GROUP BY contract_name
+"""
+
+
+def _debit_extract_types() -> list[tuple[str, str]]:
+    from cardmill.schemas import TRANSACTION_EXTRACT_NAMES
+
+    types = {"UserId": "bigint", "TransId": "bigint", "CardId": "bigint", "CardNumber": "bigint", "MerchantId": "bigint",
+             "ZipCode": "int", "MCC": "int", "CreateDate": "date", "UpdateDate": "date"}
+    return [(n, types.get(n, "string")) for n in TRANSACTION_EXTRACT_NAMES]
+
+
+GOLD_CONTRACT_CONFORM_DUCKDB_SQL = f"""
+WITH a(column_name, actual_type) AS (VALUES {", ".join(f"('{n}', '{t}')" for n, t in _debit_extract_types())}),
+d AS (SELECT column_name, lower(trim(data_type)) AS declared_type FROM extract_contract WHERE contract_name = 'TransData_Debit')
+SELECT coalesce(d.column_name, a.column_name) AS column_name,
+       CASE WHEN a.actual_type IS NULL THEN 'missing' WHEN d.declared_type IS NULL THEN 'extra'
+            WHEN d.declared_type = a.actual_type THEN 'ok' ELSE 'cast' END AS status,
+       d.declared_type, a.actual_type
+FROM d FULL OUTER JOIN a ON d.column_name = a.column_name
+"""

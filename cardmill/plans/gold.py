@@ -186,3 +186,43 @@ def gold_counts(spark: SparkSession, written: list[tuple[str, str, Written]]) ->
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# DuckDB statements of the extract manifests and the publish report.
+def _count_union(parts: list[tuple[str, str]], label: str = "extract_name") -> str:
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS {label}, count(*) AS row_count FROM ({sql}) x" for name, sql in parts)
+
+
+def _extract_sqls() -> list[tuple[str, str]]:
+    return [
+        ("cards_debit_card_extract", ex.DEBIT_CARD_EXTRACT_DUCKDB_SQL),
+        ("cards_credit_card_extract", ex.CREDIT_CARD_EXTRACT_DUCKDB_SQL),
+        ("users_users_extract", ex.USERS_EXTRACT_DUCKDB_SQL),
+        ("transactions_transactions_extract", ex.TRANSACTIONS_EXTRACT_DUCKDB_SQL),
+        ("transactions_debit_transactions_extract", ex.DEBIT_TRANSACTIONS_EXTRACT_DUCKDB_SQL),
+        ("transactions_credit_transactions_extract", ex.CREDIT_TRANSACTIONS_EXTRACT_DUCKDB_SQL),
+    ]
+
+
+GOLD_EXTRACTS_RUN_DUCKDB_SQL = _count_union(_extract_sqls())
+
+
+def gold_extracts_current_batch_duckdb_sql(load_date: str = "2024-02-05") -> str:
+    only = ", ".join(
+        f"{t} AS (SELECT * FROM main.{t} WHERE load_date = DATE '{load_date}')" for t in ("cardholders", "cards", "card_txns")
+    )
+    return f"WITH {only}\n" + _count_union(_extract_sqls())
+
+
+def gold_publish_duckdb_sql(load_date: str = "2024-02-05") -> str:
+    tables = [
+        ("CardsDebit", "overwrite", ex.DEBIT_CARD_EXTRACT_DUCKDB_SQL),
+        ("CardsCredit", "overwrite", ex.CREDIT_CARD_EXTRACT_DUCKDB_SQL),
+        ("users", "scd2", scd.scd2_duckdb_sql(load_date)),
+        ("TransData", "append", ex.TRANSACTIONS_EXTRACT_DUCKDB_SQL),
+        ("TransDataDebit", "append", ex.DEBIT_TRANSACTIONS_EXTRACT_DUCKDB_SQL),
+        ("TransDataCredit", "append", ex.CREDIT_TRANSACTIONS_EXTRACT_DUCKDB_SQL),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{m}' AS mode, count(*) AS row_count FROM ({sql}) x" for t, m, sql in tables
+    )
