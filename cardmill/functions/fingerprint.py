@@ -37,9 +37,23 @@ def row_fingerprint(df: DataFrame, columns: list[str]) -> Column:
 
 
 def null_safe_fingerprint(df: DataFrame, columns: list[str]) -> Column:
-    """md5 of the '|'-joined ``length:text`` (or ``~`` for null) of each column."""
-    parts = [
-        F.when(t.isNull(), F.lit("~")).otherwise(F.concat(F.length(t).cast("string"), F.lit(":"), t))
-        for t in _texts(df, columns)
-    ]
-    return F.md5(F.concat_ws("|", *parts))
+    """md5 of the '|'-joined ``length:text`` (or ``~`` for null) of each column.
+
+    Prefer ``with_fingerprint(..., null_safe=True)`` on wide rows: it computes
+    each text form once instead of once per use.
+    """
+    return F.md5(F.concat_ws("|", *[_length_prefixed(t) for t in _texts(df, columns)]))
+
+
+def _length_prefixed(text: Column) -> Column:
+    return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("~"))
+
+
+def with_fingerprint(df: DataFrame, columns: list[str], name: str = "fingerprint", null_safe: bool = False) -> DataFrame:
+    """``df`` plus a fingerprint column, with the text forms computed in their
+    own projection (each once) before they are joined and hashed."""
+    temp = [f"_fp_text_{i}" for i in range(len(columns))]
+    texts = df.select("*", *[t.alias(n) for t, n in zip(_texts(df, columns), temp)])
+    parts = [_length_prefixed(F.col(n)) for n in temp] if null_safe else [F.col(n) for n in temp]
+    joined = F.concat_ws("|" if null_safe else "||", *parts)
+    return texts.withColumn(name, F.md5(joined)).drop(*temp)

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardmill.functions.fingerprint import null_safe_fingerprint, row_fingerprint
+from cardmill.functions.fingerprint import with_fingerprint
 from cardmill.jobs.extracts import silver_datasets
 from cardmill.operators import dimension as dim
 from cardmill.operators import extracts as ex
@@ -117,19 +117,21 @@ def set_active_flag(spark: SparkSession, base_dir: str) -> DataFrame:
     return scd.set_active_flag(read_table(spark, base_dir, "holder_versions")).select(*DIMENSION_NAMES)
 
 
-def _fingerprints(spark: SparkSession, base_dir: str, fn) -> DataFrame:
+def _fingerprints(spark: SparkSession, base_dir: str, null_safe: bool) -> DataFrame:
     hv = read_table(spark, base_dir, "holder_versions")
-    return hv.select("UserId", "StartDate", "ActiveStatus", fn(hv, TRACKED_COLUMNS).alias("fingerprint"))
+    return with_fingerprint(hv, TRACKED_COLUMNS, null_safe=null_safe).select(
+        "UserId", "StartDate", "ActiveStatus", "fingerprint"
+    )
 
 
 def row_fingerprint_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The merge's change fingerprint of every dimension version."""
-    return _fingerprints(spark, base_dir, row_fingerprint)
+    return _fingerprints(spark, base_dir, null_safe=False)
 
 
 def null_safe_fingerprint_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Collision-free fingerprint of every dimension version."""
-    return _fingerprints(spark, base_dir, null_safe_fingerprint)
+    return _fingerprints(spark, base_dir, null_safe=True)
 
 
 def dimension_active_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:

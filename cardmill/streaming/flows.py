@@ -100,43 +100,49 @@ def dedupe_transactions(stream: DataFrame, sink: str, checkpoint: str) -> DataFr
 def daily_spend_by_client(
     stream: DataFrame, sink: str, checkpoint: str, late_after_days: int = 35
 ) -> tuple[DataFrame, DataFrame]:
-    """Event-time daily spend per tenant, dropping rows older than the
-    watermark (greatest day of earlier batches minus ``late_after_days``).
-
-    The stateful aggregation runs in update mode; each batch's updated groups
-    are written under ``<sink>/updates/batch=N`` and the result is the latest
-    update of every group.  Returns (result, dropped late rows per batch).
-    Spark drops rows at or below the watermark; the delay carries one extra
-    millisecond so that a row exactly ``late_after_days`` old is kept.
+    """Event-time daily spend per tenant, dropping late rows.
+
+    The watermark before a batch is the greatest day of all earlier batches
+    minus ``late_after_days``; rows of the batch with an older day are
+    dropped.  (Spark's own late-row filter for stateful operators uses the
+    watermark of the batch before, one batch behind this rule, so the rule
+    is applied here.)  Each batch writes, keyed by its batch id, its per
+    (tenant, day) partial aggregates and its statistics (greatest day, rows,
+    dropped rows); the greatest days of committed batches give the next
+    watermark, so a restart resumes with the same watermark.  The result is
+    the sum of the partial aggregates.  Returns (result, dropped per batch).
     """
-    updates = f"{sink.rstrip('/')}/updates"
-    events = stream.select(
-        "client_code",
-        day_of("date").cast("timestamp").alias("day"),
-        money_value("amount").alias("amount_value"),
-    ).withWatermark("day", f"{late_after_days} days 1 millisecond")
-    agg = events.groupBy("client_code", "day").agg(
-        F.count(F.lit(1)).alias("txn_rows"), F.sum("amount_value").alias("spend")
-    )
+    root = sink.rstrip("/")
+    partials, stats = f"{root}/partials", f"{root}/batches"
 
     def process(batch: DataFrame, batch_no: int) -> None:
-        batch.withColumn("batch", F.lit(batch_no).cast("bigint")).write.mode("overwrite").parquet(
-            f"{updates}/batch={batch_no}"
-        )
+        spark = batch.sparkSession
+        rows = batch.select(
+            "client_code", day_of("date").alias("day"), money_value("amount").alias("amount_value")
+        ).persist()
+        mark = None
+        if path_exists(spark, stats):
+            seen = spark.read.parquet(stats).filter(F.col("batch") < batch_no).agg(F.max("max_day")).first()[0]
+            mark = seen - dt.timedelta(days=late_after_days) if seen is not None else None
+        late = F.lit(False) if mark is None else F.coalesce(F.col("day") < F.lit(mark), F.lit(False))
+        rows.filter(~late).groupBy("client_code", "day").agg(
+            F.count(F.lit(1)).alias("txn_rows"), F.sum("amount_value").alias("spend")
+        ).write.mode("overwrite").parquet(f"{partials}/batch={batch_no}")
+        rows.agg(
+            F.max("day").alias("max_day"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(late, 1)).alias("dropped_rows"),
+        ).write.mode("overwrite").parquet(f"{stats}/batch={batch_no}")
+        rows.unpersist()
 
-    progress = _run(agg.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint))
+    _run(stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
     spark = stream.sparkSession
-    drops = [
-        (p["batchId"], sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", [])))
-        for p in progress
-    ]
-    dropped = spark.createDataFrame(drops, "batch bigint, dropped_rows bigint")
-    schema = T.StructType(agg.schema.fields + [T.StructField("batch", T.LongType())])
-    latest = spark.read.schema(schema).parquet(updates).groupBy("client_code", "day").agg(
-        F.max(F.struct("batch", "txn_rows", "spend")).alias("u")
+    partial_schema = "client_code string, day date, txn_rows bigint, spend double, batch bigint"
+    result = spark.read.schema(partial_schema).parquet(partials).groupBy("client_code", "day").agg(
+        F.sum("txn_rows").alias("txn_rows"), F.sum("spend").alias("spend")
     )
-    result = latest.select(
-        "client_code", F.col("day").cast("date").alias("day"), F.col("u.txn_rows").alias("txn_rows"), F.col("u.spend").alias("spend")
+    dropped = spark.read.schema("max_day date, rows bigint, dropped_rows bigint, batch bigint").parquet(stats).select(
+        "batch", "rows", "dropped_rows"
     )
     return result, dropped
 
