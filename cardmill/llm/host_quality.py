@@ -25,6 +25,7 @@ from cardmill.session import work_area
 from cardmill.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
+HOST_PARTS = 64
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -130,9 +131,12 @@ def judge(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> Data
         {"base_failed": base, "_failed": any_failed}
     ).write.parquet(path)
     judged = docs.sparkSession.read.parquet(path)
-    bad = host_rates(judged).where(F.col("rate") > rules.distrust_rate).select("_host", F.lit(True).alias("_bad"))
+    # A host can hold a large share of all documents: spread each over several join keys.
+    judged = judged.withColumn("_part", F.pmod("_text", F.lit(HOST_PARTS)))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)).cast("array<bigint>")).alias("_part")
+    bad = host_rates(judged).where(F.col("rate") > rules.distrust_rate).select("_host", parts, F.lit(True).alias("_bad"))
     distrusted = F.coalesce(F.col("_bad"), F.lit(False))
-    return judged.join(bad, "_host", "left").select(
+    return judged.join(bad, ["_host", "_part"], "left").select(
         "doc_id",
         *COUNTS,
         "base_failed",
