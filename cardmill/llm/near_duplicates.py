@@ -8,11 +8,12 @@ of a set are its sketch.
 2. The smallest ``index`` values of each sketch go into inverted lists, rarest
    values first and only as many as two documents at the required similarity
    must share one of.  Common passages therefore fill no lists.
-3. In each list every document is compared with the smallest one.  Documents
-   that this leaves outside the list's main component are then compared with
-   all of the list.  Links inside a component are not spelled out.
-4. The union of two sketches estimates the similarity and drops clear misses;
+3. In each list every document is compared with its most typical one, the head.
+   The union of two sketches estimates the similarity and drops clear misses;
    the whole sets decide the rest.
+4. Documents that this leaves outside the main component of a head's lists are
+   compared with all documents of those lists, in blocks of bounded size.
+   Links inside a component are not spelled out.
 
 Two documents at the limit share fewer than ``need`` of ``index`` values with a
 probability below one in a million.
@@ -29,7 +30,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.llm.words import mix, pieces, split_words, windows
@@ -37,6 +39,10 @@ from cardmill.operators.components import connected_components
 from cardmill.session import work_area
 from cardmill.sources.tables import read_table
 
+#: Shingles in a block of documents, and columns compared at once.
+BLOCK = 1 << 18
+COLUMNS = 1024
+
 
 @dataclass(frozen=True)
 class Near:
@@ -100,7 +106,9 @@ def _whole_sets(near: Near) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 
 
 def _postings(sets: DataFrame, near: Near) -> DataFrame:
-    """value, id, n: the inverted lists that hold at least two documents."""
+    """value, id, n, typical: the inverted lists.  ``typical`` is how often a
+    document's values occur in others: of many edited copies, the unedited text
+    has most in common with the rest."""
     values = sets.select("id", "n", F.explode(F.slice("sketch", 1, near.index)).alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("df")).where("df > 1")
     held = F.least(F.col("n"), F.lit(near.index))
@@ -110,43 +118,102 @@ def _postings(sets: DataFrame, near: Near) -> DataFrame:
     return (
         values.join(shared, "value")
         .groupBy("id", "n")
-        .agg(F.sort_array(F.collect_list(F.struct("df", "value"))).alias("common"))
+        .agg(F.sort_array(F.collect_list(F.struct("df", "value"))).alias("common"), F.sum("df").alias("typical"))
         .where(places > 0)
-        .select("id", "n", F.explode(F.slice("common", F.lit(1), places.cast("int"))).alias("v"))
-        .select(F.col("v")["value"].alias("value"), "id", "n")
+        .select("id", "n", "typical", F.explode(F.slice("common", F.lit(1), places.cast("int"))).alias("v"))
+        .select(F.col("v")["value"].alias("value"), "id", "n", "typical")
     )
 
 
-def _similar_size(n: str, m: str, near: Near) -> F.Column:
+def _similar_size(n: str, m: str, near: Near) -> Column:
     return (F.col(n) * 100 >= F.col(m) * near.percent) & (F.col(m) * 100 >= F.col(n) * near.percent)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, near: Near) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are near."""
+def _confirmed(pairs: DataFrame, sets: DataFrame, whole: DataFrame, near: Near) -> DataFrame:
+    """The pairs (head, id) whose shingle sets are near, as links (a, b)."""
     side = lambda of, column, name: of.select(F.col("id").alias(name), F.col(column).alias(f"s_{name}"))
-    both = F.array_intersect("s_a", "s_b")
-    sketches = pairs.join(side(sets, "sketch", "a"), "a").join(side(sets, "sketch", "b"), "b")
-    union = F.slice(F.sort_array(F.array_union("s_a", "s_b")), 1, near.keep)
+    both = F.array_intersect("s_head", "s_id")
+    union = F.slice(F.sort_array(F.array_union("s_head", "s_id")), 1, near.keep)
     likely = F.size(F.array_intersect(union, both)) * 100 >= F.size(union) * (near.percent - near.slack)
-    path = work_area(pairs.sparkSession, "near-pairs")
-    sketches.where(likely).select("a", "b").distinct().write.parquet(path)
-    close = pairs.sparkSession.read.parquet(path)
-    ids = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    whole = (
-        docs.select("doc_id", "text")
-        .join(ids, "doc_id", "left_semi")
-        .mapInArrow(_whole_sets(near), "id long, shingles array<long>")
-    )
-    path = work_area(pairs.sparkSession, "near-sets")
-    whole.write.parquet(path)
-    whole = pairs.sparkSession.read.parquet(path)
+    join = lambda left, of, column: left.join(side(of, column, "head"), "head").join(side(of, column, "id"), "id")
+    close = join(pairs.where(_similar_size("n_head", "n", near)), sets, "sketch").where(likely).select("head", "id")
     shared = F.size(both)
-    return (
-        close.join(side(whole, "shingles", "a"), "a")
-        .join(side(whole, "shingles", "b"), "b")
-        .where(100 * shared >= near.percent * (F.size("s_a") + F.size("s_b") - shared))
-        .select("a", "b")
+    near_enough = 100 * shared >= near.percent * (F.size("s_head") + F.size("s_id") - shared)
+    return join(close, whole, "shingles").where(near_enough).select(F.col("head").alias("a"), F.col("id").alias("b"))
+
+
+def _overlaps(left: pa.Table, right: pa.Table) -> np.ndarray:
+    """Sizes of the intersections of all sets of one side with all of the other."""
+
+    def entries(t: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        sets = t.column("shingles").combine_chunks()
+        return sets.flatten().to_numpy(), np.repeat(np.arange(len(t)), sets.value_lengths().to_numpy())
+
+    (lv, lr), (rv, rr) = entries(left), entries(right)
+    shared = np.intersect1d(lv, rv)
+    out = np.zeros((len(left), len(right)), np.float32)
+
+    def column(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.searchsorted(shared, values)
+        hit = np.flatnonzero(shared[np.minimum(at, len(shared) - 1)] == values) if len(shared) else at[:0]
+        order = hit[np.argsort(at[hit], kind="stable")]
+        return at[order], rows[order]
+
+    (lc, lr), (rc, rr) = column(lv, lr), column(rv, rr)
+    for low in range(0, len(shared), COLUMNS):
+        dense = []
+        for c, r, n in ((lc, lr, len(left)), (rc, rr, len(right))):
+            i, j = np.searchsorted(c, [low, low + COLUMNS])
+            part = np.zeros((n, COLUMNS), np.float32)
+            part[r[i:j], c[i:j] - low] = 1
+            dense.append(part)
+        out += dense[0] @ dense[1].T
+    return out
+
+
+def _compare_blocks(near: Near) -> Callable[[pa.Table], pa.Table]:
+    """Links between the two blocks of a group, without those inside a component."""
+
+    def run(group: pa.Table) -> pa.Table:
+        left, right = (group.filter(pc.equal(group.column("side"), s)) for s in (0, 1))
+        shared = _overlaps(left, right)
+        of = lambda t, c: t.column(c).to_numpy()
+        union = of(left, "n")[:, None] + of(right, "n")[None, :] - shared
+        apart = of(left, "part")[:, None] != of(right, "part")[None, :]
+        i, j = np.nonzero((100 * shared >= near.percent * union) & apart)
+        return pa.table({"a": of(left, "id")[i], "b": of(right, "id")[j]})
+
+    return run
+
+
+def _links_between_parts(members: DataFrame, whole: DataFrame, near: Near) -> DataFrame:
+    """Links between members of one head that are in different components.
+
+    ``members`` has head, id and part.  Members outside the head's largest part
+    meet all members, block by block; a block holds about BLOCK shingles.  Only
+    links leave a task, never the pairs compared.
+    """
+    weight = F.greatest("n", F.lit(64))
+    sized = members.join(whole.select("id", F.size("shingles").cast("long").alias("n")), "id")
+    parts = sized.groupBy("head", "part").agg(F.count("*").alias("docs"), F.sum(weight).alias("w"))
+    heads = (
+        parts.groupBy("head")
+        .agg(F.max_by("part", F.struct("docs", "part")).alias("main"), F.sum("w").alias("all"), F.max_by("w", F.struct("docs", "part")).alias("main_w"))
+        .where(F.col("all") > F.col("main_w"))
+        .select(
+            "head",
+            "main",
+            F.ceil((F.col("all") - F.col("main_w")) / BLOCK).cast("int").alias("lefts"),
+            F.ceil(F.col("all") / BLOCK).cast("int").alias("rights"),
+        )
     )
+    rows = sized.join(heads, "head").withColumn("hash", F.xxhash64("id"))
+    block = lambda n: F.pmod("hash", F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    left = rows.where("part <> main").select("head", "id", "part", "n", F.lit(0).alias("side"), block("lefts").alias("i"), every("rights").alias("j"))
+    right = rows.select("head", "id", "part", "n", F.lit(1).alias("side"), every("lefts").alias("i"), block("rights").alias("j"))
+    filled = left.unionByName(right).join(whole, "id")
+    return filled.groupBy("head", "i", "j").applyInArrow(_compare_blocks(near), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, near: Near = Near()) -> DataFrame:
@@ -167,38 +234,25 @@ def near_duplicates(docs: DataFrame, near: Near = Near()) -> DataFrame:
     sets = spark.read.parquet(f"{table}/sets")
     _postings(sets, near).write.parquet(f"{table}/postings")
     lists = spark.read.parquet(f"{table}/postings")
+    head = lists.groupBy("value").agg(F.max_by(F.struct("id", "n"), F.struct("typical", -F.col("id"))).alias("h"))
+    lists.join(head, "value").where(F.col("h.id") != F.col("id")).select(
+        F.col("h.id").alias("head"), F.col("h.n").alias("n_head"), "id", "n"
+    ).distinct().write.parquet(f"{table}/members")
+    members = spark.read.parquet(f"{table}/members")
+
+    ids = members.select(F.explode(F.array("head", "id")).alias("doc_id")).distinct()
+    docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi").mapInArrow(
+        _whole_sets(near), "id long, shingles array<long>"
+    ).write.parquet(f"{table}/whole")
+    whole = spark.read.parquet(f"{table}/whole")
+
+    _confirmed(members, sets, whole, near).write.parquet(f"{table}/links/round=1")
+    labels = connected_components(spark.read.parquet(f"{table}/links")).withColumnRenamed("node", "id")
+    everyone = members.select("head", "id").unionByName(members.select("head", F.col("head").alias("id")).distinct())
+    placed = everyone.join(labels, "id", "left").select("head", "id", F.coalesce("component", "id").alias("part"))
+    _links_between_parts(placed, whole, near).write.parquet(f"{table}/links/round=2")
+    labels = connected_components(spark.read.parquet(f"{table}/links"))
 
-    head = lists.groupBy("value").agg(F.min(F.struct("id", "n")).alias("head"))
-    first = (
-        lists.join(head, "value")
-        .select(F.col("head.id").alias("a"), F.col("head.n").alias("n_a"), F.col("id").alias("b"), F.col("n").alias("n_b"))
-        .where((F.col("a") < F.col("b")) & _similar_size("n_a", "n_b", near))
-        .select("a", "b")
-        .distinct()
-    )
-    _linked(first, sets, docs, near).write.parquet(f"{table}/links/round=1")
-    links = spark.read.parquet(f"{table}/links")
-
-    labels = connected_components(links.select("a", "b"))
-    placed = lists.join(labels.withColumnRenamed("node", "id"), "id", "left").select(
-        "value", "id", "n", F.coalesce("component", "id").alias("part")
-    )
-    placed.write.parquet(f"{table}/placed")
-    placed = spark.read.parquet(f"{table}/placed")
-    split = placed.groupBy("value").agg(F.min("part").alias("main"), F.max("part").alias("other")).where("main < other")
-    open_lists = placed.join(split.select("value", "main"), "value")
-    outside = open_lists.where("part <> main").select(
-        "value", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("part").alias("part_a")
-    )
-    rest = outside.join(open_lists.withColumnsRenamed({"id": "b", "n": "n_b"}), "value").where(
-        (F.col("part_a") != F.col("part"))
-        & _similar_size("n_a", "n_b", near)
-        & ((F.col("part") == F.col("main")) | (F.col("a") < F.col("b")))
-    )
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    _linked(rest.join(first, ["a", "b"], "left_anti"), sets, docs, near).write.parquet(f"{table}/links/round=2")
-
-    labels = connected_components(spark.read.parquet(f"{table}/links").select("a", "b"))
     copies = same.where("copies > 1").select("d1", "d2", "n", "id")
     component = F.coalesce("component", "id", "doc_id")
     return (

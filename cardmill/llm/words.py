@@ -47,6 +47,14 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of values[start:end] for each span, the same wherever the span lies."""
+    up, down = _powers(max(16, int(len(values)).bit_length()))
+    total = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * up[: len(values)], out=total[1:])
+    return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+
+
 class Words(NamedTuple):
     """Words of several texts: hash and byte range of each word in ``data``;
     text r has the words from first[r] to first[r + 1]."""
@@ -81,11 +89,7 @@ def split_words(column: pa.Array, lower: bool = False) -> Words:
     begins[edges] = inside[edges]
     ends[edges - 1] = inside[edges - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    up, down = _powers(max(16, int(len(data)).bit_length()))
-    total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_byte_values(lower)[data] * up[: len(data)], out=total[1:])
-    value = (total[end] - total[start]) * down[start]
-    return Words(mix(value + (end - start).astype(np.uint64)), start, end, np.searchsorted(start, at), data)
+    return Words(span_hashes(_byte_values(lower)[data], start, end), start, end, np.searchsorted(start, at), data)
 
 
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
