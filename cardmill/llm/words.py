@@ -67,21 +67,22 @@ class Words(NamedTuple):
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes and offsets of a text column; nulls are empty."""
-    column = column.cast(pa.large_string()).fill_null("")
+    """Bytes and offsets of a text or binary column; nulls are empty."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = column.buffers()
     at = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
     raw = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
     return raw[at[0] : at[-1]], at - at[0]
 
 
-def split_words(column: pa.Array, lower: bool = False) -> Words:
-    """The words of each text; ``lower`` ignores the case of A to Z."""
+def split_words(column: pa.Array, lower: bool = False, blank: np.ndarray = BLANK) -> Words:
+    """The words of each text; ``lower`` ignores the case of A to Z, ``blank``
+    marks the bytes between words."""
     data, at = text_bytes(column)
     if not len(data):
         none = np.zeros(0, dtype=np.int64)
         return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(at), np.int64), data)
-    inside = ~BLANK[data]
+    inside = ~blank[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
