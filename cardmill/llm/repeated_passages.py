@@ -9,7 +9,8 @@ windows are dealt to shards by content: the smallest hash among the ``anchor``-
 word sequences inside a window decides.  Equal windows thus meet in one shard,
 and neighbouring windows mostly share their anchor and travel as one span.
 
-1. Spans whose anchor occurs once cannot repeat and are left out.
+1. Spans whose anchor occurs once and that hold no window twice cannot repeat
+   and are left out.
 2. The others are reduced to distinct spans, marked if they occur twice.
 3. Each shard builds a compressed FM-index of its spans and streams them through
    it: backward search reports the windows that occur again.  An anchor with
@@ -55,12 +56,13 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 
 def _spans(rule: Passage) -> Callable[[Batches], Batches]:
-    """doc, at, count, anchor, span: runs of windows that share their anchor."""
+    """doc, at, count, anchor, span: runs of windows that share their anchor, and
+    whether a window repeats within the run."""
 
     def run(batches: Batches) -> Batches:
         for batch in pieces(batches):
             words = split_words(batch.column("text"))
-            _, inside = windows(words, rule.size)
+            whole, inside = windows(words, rule.size)
             at = np.flatnonzero(inside)
             low, width = windows(words, rule.anchor)[0], 1
             inner = rule.size - rule.anchor + 1
@@ -75,6 +77,10 @@ def _spans(rule: Passage) -> Callable[[Batches], Batches]:
             new[1:] |= text[1:] != text[:-1]
             head = np.flatnonzero(new)
             count = np.diff(np.append(head, len(at)))
+            order, run_of = np.argsort(whole[at], kind="stable"), np.cumsum(new) - 1
+            equal = whole[at][order][1:] == whole[at][order][:-1]
+            repeats = np.zeros(len(head), bool)
+            repeats[run_of[order[1:]][equal & (run_of[order][1:] == run_of[order][:-1])]] = True
             start = at[head]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -83,8 +89,9 @@ def _spans(rule: Passage) -> Callable[[Batches], Batches]:
                     pa.array(count.astype(np.int32)),
                     _signed(anchor[head]),
                     _signed(span_hashes(words.hash, start, start + count + rule.size - 1)),
+                    pa.array(repeats),
                 ],
-                ["doc", "at", "count", "anchor", "span"],
+                ["doc", "at", "count", "anchor", "span", "repeats"],
             )
 
     return run
@@ -171,9 +178,9 @@ def find_repeated_passages(docs: DataFrame, rule: Passage = Passage()) -> DataFr
     windows; ``doc`` is the 64-bit hash of doc_id and text."""
     spark, table = docs.sparkSession, work_area(docs.sparkSession, "passages")
     texts = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "text").where("text is not null")
-    spans = texts.mapInArrow(_spans(rule), "doc long, at int, count int, anchor long, span long")
-    shared = spans.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    spans.join(shared, "anchor").write.parquet(f"{table}/places")
+    spans = texts.mapInArrow(_spans(rule), "doc long, at int, count int, anchor long, span long, repeats boolean")
+    shared = spans.groupBy("anchor").agg(F.count("*").alias("n"), F.max("repeats").alias("r")).where("n > 1 or r").select("anchor")
+    spans.drop("repeats").join(shared, "anchor").write.parquet(f"{table}/places")
     places = spark.read.parquet(f"{table}/places")
 
     distinct = places.groupBy("anchor", "span").agg(
