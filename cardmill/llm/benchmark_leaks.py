@@ -66,9 +66,9 @@ class Item:
 
 def read_items(rows: list) -> tuple[np.ndarray, list[Item]]:
     """The sorted word hashes of a benchmark, and its items."""
-    words = split_words(pa.array([r["text"] for r in rows], pa.string()), True, BREAKS)
+    words = split_words(pa.array([r["text"] for r in rows], pa.string()), blank=BREAKS)
     last = pa.array([re.split(r"[.!?]\s+", (r["text"] or "").strip())[-1] for r in rows], pa.string())
-    answer = np.diff(split_words(last, True, BREAKS).first)
+    answer = np.diff(split_words(last, blank=BREAKS).first)
     vocabulary, terms = np.unique(words.hash, return_inverse=True)
     spans = zip(rows, words.first[:-1], words.first[1:], answer)
     return vocabulary, [Item(r["item_id"], terms[i:j], int(n)) for r, i, j, n in spans if j > i]
@@ -77,7 +77,7 @@ def read_items(rows: list) -> tuple[np.ndarray, list[Item]]:
 def _to_terms(vocabulary: np.ndarray) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in pieces(batches):
-            words = split_words(batch.column("text"), True, BREAKS)
+            words = split_words(batch.column("text"), blank=BREAKS)
             at = np.minimum(np.searchsorted(vocabulary, words.hash), len(vocabulary) - 1)
             terms = np.where(vocabulary[at] == words.hash, at, -1).astype("<i4")
             offsets = pa.py_buffer((words.first * 4).astype(np.int32))
@@ -239,12 +239,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: Search = Search()) -
     """One row per document and benchmark item found in it, with the best window.
     ``doc`` is the 64-bit hash of doc_id and text."""
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("doc"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("doc"), F.lower("text").alias("text"))
     blocks = max(1, -(-benchmark.count() // ITEMS_AT_ONCE))
     leaks = spark.createDataFrame([], LEAKS)
     for block in range(blocks):
         part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        vocabulary, items = read_items(part.select(F.col("item_id").cast("long"), "text").collect())
+        vocabulary, items = read_items(part.select(F.col("item_id").cast("long"), F.lower("text").alias("text")).collect())
         if not items:
             continue
         path = work_area(spark, "leaks")

@@ -160,8 +160,7 @@ def format_conversations(turns: DataFrame, sequence_chars: int = SEQUENCE_CHARS)
     # Equal conversations are written once, however many there are.
     first = chats.groupBy("thread").agg(F.min(F.struct("conv_id")).alias("c")).select("thread", "c.conv_id")
     same = chats["conv_id"].eqNullSafe(first["conv_id"]) & (chats["thread"] == first["thread"])
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    chats.join(first, same, "left_semi").repartitionByRange(parts, "path").sortWithinPartitions("path").mapInArrow(
+    chats.join(first, same, "left_semi").repartitionByRange("path").sortWithinPartitions("path").mapInArrow(
         _writer(sequence_chars), SEQUENCES_SQL
     ).write.parquet(f"{table}/sequences")
     return spark.read.parquet(f"{table}/sequences"), chats.select("conv_id", "thread")

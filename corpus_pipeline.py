@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.llm import benchmark_leaks, host_quality, near_duplicates, packing, repeated_lines
+from cardmill.llm.columns import has_word
 from cardmill.session import work_area
 from cardmill.sources.tables import read_table
 
@@ -22,8 +23,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes passages of lines that occurred before out of the texts."""
-    changed = repeated_lines.remove_repeated_lines(docs)
+    """Takes passages of lines that occurred before out of the texts.  A document
+    of which no word is left goes."""
+    changed = repeated_lines.remove_repeated_lines(docs).where((F.col("n_removed_lines") == 0) | has_word(F.col("text")))
     return changed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
