@@ -48,10 +48,10 @@ class Search:
 
     passage: int = 64
     step: int = 16
-    rank: int = 64
-    cosine: float = 0.45
+    rank: int = 96
+    cosine: float = 0.4
     verbatim: int = 70
-    paraphrase: int = 50
+    paraphrase: int = 60
     answer: int = 50
 
 
@@ -136,10 +136,11 @@ def term_vectors(texts: DataFrame, n_terms: int, rule: Search) -> np.ndarray:
             terms, stretch, first = _stretches(batch, rule.passage)
             doc = np.repeat(batch.column("doc").to_numpy().view(np.uint64), np.diff(first))
             number = np.arange(first[-1]) - np.repeat(first[:-1], np.diff(first))
-            signs = mix(doc + mix(number.astype(np.uint64)))  # a random row of +1 and -1 for each passage
+            seed = doc + mix(number.astype(np.uint64))
             known = terms >= 0
             terms, stretch = terms[known], stretch[known]
-            for k in range(rule.rank):
+            for k in range(rule.rank):  # a random row of +1 and -1 for each passage
+                signs = mix(seed + np.uint64(k // 64)) if k % 64 == 0 else signs
                 sign = ((signs >> np.uint64(k % 64)) & np.uint64(1)).astype(np.float64) * 2 - 1
                 out[:, k] += np.bincount(terms, sign[stretch], n_terms)
             out[:, -2] += np.bincount(np.unique(stretch * n_terms + terms) % n_terms, minlength=n_terms)
@@ -160,8 +161,10 @@ def term_vectors(texts: DataFrame, n_terms: int, rule: Search) -> np.ndarray:
         return out
 
     squares, turn = np.linalg.eigh(_added_up(texts, spread, (weighted.shape[1], weighted.shape[1])))
-    used = squares > max(squares[-1], 1e-9) * 1e-9
-    return (weighted @ (turn[:, used] / np.sqrt(squares[used]))).astype(np.float32)
+    # As if ten more average passages lay along each direction: without them, one that
+    # few passages take would be blown up.
+    few = 10 * max(squares.sum(), 1e-9) / max(found[0, -1], 1)
+    return (weighted @ (turn / np.sqrt(np.maximum(squares, 0) + few))).astype(np.float32)
 
 
 def common_words(masks: dict[int, int], words: list[int]) -> int:

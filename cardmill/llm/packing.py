@@ -35,6 +35,8 @@ CAPACITY = 4096
 CLOSING_TOKEN = 2
 #: Words whose tokens a task keeps before it starts afresh, which bounds its memory.
 KNOWN_WORDS = 1 << 20
+#: Words given to the tokenizer at once: what it returns is large.
+LOT = 1 << 11
 
 
 class WordTokens:
@@ -52,8 +54,9 @@ class WordTokens:
         self.ids = np.zeros(0, np.uint32)
 
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        ids = [e.ids for e in found]
+        encode = self.tokenizer.encode_batch_fast
+        lots = (words[i : i + LOT] for i in range(0, len(words), LOT))
+        ids = [e.ids for lot in lots for e in encode(lot, add_special_tokens=False)]
         size = np.fromiter(map(len, ids), np.int64, len(ids))
         at = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, at, hashes)
