@@ -107,7 +107,7 @@ def late_transactions_report(txns: DataFrame, load_dates: list) -> DataFrame:
     """
     loads = F.array(*[F.lit(d).cast("date") for d in sorted(load_dates)])
     day = day_of("date")
-    expected = F.element_at(F.filter(loads, lambda d: d > day), 1)
+    expected = F.get(F.filter(loads, lambda d: d > day), F.lit(0))  # null after the last load
     return (
         txns.select("id", "date", "load_date", expected.alias("expected_load"))
         .filter(F.col("load_date") > F.col("expected_load"))

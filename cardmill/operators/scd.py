@@ -46,12 +46,9 @@ from cardmill.schemas import (
 class DuplicateKeyError(ValueError):
     """The merge source holds two different rows for one key."""
 
-    def __init__(self, keys: list, total: int):
+    def __init__(self, keys: list):
         self.keys = keys
-        self.total = total
-        shown = ", ".join(str(k) for k in keys)
-        more = f" (and {total - len(keys)} more)" if total > len(keys) else ""
-        super().__init__(f"merge source has several distinct rows for keys: {shown}{more}")
+        super().__init__(f"merge source has several distinct rows for keys: {', '.join(map(str, keys))}")
 
 
 @dataclass(frozen=True)
@@ -97,12 +94,11 @@ def duplicate_keys(source: DataFrame, key: str = DIMENSION_KEY) -> DataFrame:
     )
 
 
-def assert_unique_keys(source: DataFrame, key: str = DIMENSION_KEY, show: int = 20) -> None:
-    """Stop with an error naming the keys that have several distinct rows."""
-    dups = duplicate_keys(source, key)
-    found = [r[key] for r in dups.orderBy(key).limit(show).collect()]
+def assert_unique_keys(source: DataFrame, key: str = DIMENSION_KEY) -> None:
+    """Stop with an error naming every key that has several distinct rows."""
+    found = sorted(r[key] for r in duplicate_keys(source, key).select(key).collect())
     if found:
-        raise DuplicateKeyError(found, dups.count())
+        raise DuplicateKeyError(found)
 
 
 def drop_duplicate_keys(source: DataFrame, key: str = DIMENSION_KEY) -> tuple[DataFrame, DataFrame]:

@@ -6,20 +6,25 @@ dimension must see the deliveries in order: each load's silver rows are
 extracted (current batch only), written, and published - card tables
 overwritten per tenant, transaction tables appended, users merged into the
 dimension with the load date as the version date.
+
+Each published load is noted below ``finished``, with the tables it wrote.  A
+restart continues after the last noted load, so nothing is appended twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardmill.plans import gold
 from cardmill.plans.ingest import ingest_bronze, load_silver, read_silver
 from cardmill.schemas import DECLARED_COLUMNS
 from cardmill.sources.landing import LANE_KEY
-from cardmill.sources.storage import path_exists
+from cardmill.sources.storage import is_complete, path_exists
 
 
 def run_etl(
@@ -39,6 +44,14 @@ def run_etl(
     loads = sorted(r[0] for r in loaded.select("load_date").distinct().collect())
     latest: dict[str, tuple] = {}
     for load_date in loads:
+        note = f"{root}/finished/load_date={load_date}"
+        if is_complete(spark, note):
+            for table, mode, path, schema in spark.read.parquet(note).collect():  # one row per gold table
+                where = gold.Written(path, T.StructType.fromJson(json.loads(schema)))
+                latest[table] = (table, mode, where)
+                if mode == "scd2":
+                    dimension = gold.read_written(spark, where)
+            continue
         views = {}
         for dataset in DECLARED_COLUMNS:
             path = f"{root}/silver/{dataset}"
@@ -50,11 +63,13 @@ def run_etl(
             continue
         paths = gold.run_extracts(spark, views, f"{root}/extracts_by_load/load_date={load_date}", as_of)
         written = gold.publish_extracts(
-            spark, paths, f"{root}/gold", dimension, as_of=load_date, skip_duplicate_keys=True
+            spark, paths, f"{root}/gold", dimension, as_of=load_date, skip_duplicate_keys=True, keep_other_tenants=True
         )
         for table, mode, where in written:
             latest[table] = (table, mode, where)
             if mode == "scd2":
                 dimension = gold.read_written(spark, where)
+        noted = [(table, mode, where.path, where.schema.json()) for table, mode, where in written]
+        spark.createDataFrame(noted, "table string, mode string, path string, schema string").write.parquet(note)
     loaded.unpersist()
     return gold.gold_counts(spark, list(latest.values()))

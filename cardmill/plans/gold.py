@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from cardmill.operators import extracts as ex
 from cardmill.operators import scd
-from cardmill.sources.storage import append_partitions, publish_table, replace_partitions
+from cardmill.sources.storage import append_partitions, publish_table, replace_all, replace_partitions
 
 log = logging.getLogger(__name__)
 
@@ -110,7 +110,7 @@ def run_extracts(
     for extract in extracts:
         df = compute_extract(spark, extract, views, as_of)
         path = extract_path(root, extract)
-        df.write.mode("overwrite").partitionBy("client_code").parquet(path)
+        replace_all(df, path, ["client_code"])
         paths[extract.name] = Written(path, df.schema)
     return paths
 
@@ -138,12 +138,13 @@ def publish_extracts(
     as_of: dt.date | str | None = None,
     users_filter: Callable[[DataFrame], DataFrame] | None = None,
     skip_duplicate_keys: bool = False,
+    keep_other_tenants: bool = False,
 ) -> list[tuple[str, str, Written]]:
     """Route each written extract to its gold table.
 
     ``dimension`` is the current user dimension; the users extract (after
     ``users_filter``) is merged into it and the new snapshot published as
-    table ``users``.  Returns (table, mode, where) per table written.
+    ``users_filter``) is merged into it  Returns (table, mode, where) per table written.
     """
     written = []
     for name, extract_written in paths.items():
@@ -152,7 +153,8 @@ def publish_extracts(
             table, mode = ROUTES[name]
             target = gold_table_path(gold_root, table)
             if mode == "overwrite":
-                replace_partitions(extract_rows, target, ["client_code"])
+                replace = replace_partitions if keep_other_tenants else replace_all
+                replace(extract_rows, target, ["client_code"])
             else:
                 append_partitions(extract_rows, target, ["client_code"])
             written.append((table, mode, Written(target, extract_rows.schema)))

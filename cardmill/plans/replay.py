@@ -53,15 +53,16 @@ def replay_loads(
 ) -> tuple[DataFrame, DataFrame]:
     """Final dimension and the per-load report of left-out keys."""
     root = root.rstrip("/")
-    extract_path = f"{root}/users_extract"
-    if not is_complete(spark, extract_path):
-        all_users_extract(spark, views).write.mode("overwrite").parquet(extract_path)
-    extract = spark.read.parquet(extract_path)
     after_day = dt.date.fromisoformat(after) if isinstance(after, str) else after
     loads = sorted(
         r[0]
         for r in views["users"].select("load_date").distinct().filter(F.col("load_date") > F.lit(after_day)).collect()
     )
+    # A delivery that arrived since an earlier run needs an extract of its own.
+    extract_path = f"{root}/users_extract/loads={len(loads)}-{loads[-1] if loads else 'none'}"
+    if not is_complete(spark, extract_path):
+        all_users_extract(spark, views).write.mode("overwrite").parquet(extract_path)
+    extract = spark.read.parquet(extract_path)
     current = start.select(*DIMENSION_NAMES)
     for load_date in loads:
         snapshot = f"{root}/snapshots/load_date={load_date.isoformat()}"

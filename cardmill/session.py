@@ -23,7 +23,6 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # A dimension merge over an unmaterialised earlier merge unions branches
     # of wide CASE projections; inferring constraints across them grows
     # without bound and exhausts the heap before planning ends.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -39,14 +40,22 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
+def replace_all(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write ``df`` to ``path``, replacing everything there."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+
+
 def append_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Append ``df`` to ``path``; a wider frame adds its new columns."""
     df.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def read_evolving(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet dataset whose files may carry different column sets."""
-    return spark.read.option("mergeSchema", "true").parquet(path)
+    """Read a Parquet dataset whose files may carry different column sets.
+    Tenant codes are text, also those that look like numbers (``007``)."""
+    found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    text = [T.StructField(f.name, T.StringType()) if f.name == "client_code" else f for f in found]
+    return spark.read.schema(T.StructType(text)).parquet(path)
 
 
 def count_by(df: DataFrame, keys: list[str], name: str = "row_count") -> DataFrame:
