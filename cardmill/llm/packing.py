@@ -34,9 +34,11 @@ from cardmill.sources.tables import read_table
 CAPACITY = 4096
 CLOSING_TOKEN = 2
 #: Words whose tokens a task keeps before it starts afresh, which bounds its memory.
-KNOWN_WORDS = 1 << 20
-#: Words given to the tokenizer at once: what it returns is large.
-LOT = 1 << 11
+KNOWN_WORDS = 1 << 19
+#: Words given to the tokenizer at once.
+LOT = 1 << 9
+#: Stands as a word of its own between words, to show where the ids of each end.
+MARK = "\x01"
 
 
 class WordTokens:
@@ -45,6 +47,7 @@ class WordTokens:
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
+        (self.mark,) = self.encode(MARK)
         self.forget()
 
     def forget(self) -> None:
@@ -53,16 +56,27 @@ class WordTokens:
         self.size = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each word has."""
+        text = f" {MARK} ".join([*words, ""])
+        if text.count(MARK) > len(words):  # a word has the mark in it
+            ids = [self.encode(word) for word in words]
+            return np.concatenate(ids), np.array([len(i) for i in ids], np.int64)
+        ids = self.encode(text)
+        marks = ids == self.mark
+        return ids[~marks], np.diff(np.flatnonzero(marks), prepend=-1) - 1
+
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        encode = self.tokenizer.encode_batch_fast
-        lots = (words[i : i + LOT] for i in range(0, len(words), LOT))
-        ids = [e.ids for lot in lots for e in encode(lot, add_special_tokens=False)]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
+        lots = [self.encode_words(words[i : i + LOT]) for i in range(0, len(words), LOT)]
+        size = np.concatenate([size for _, size in lots])
         at = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, at, hashes)
         self.first = np.insert(self.first, at, len(self.ids) + np.cumsum(size) - size)
         self.size = np.insert(self.size, at, size)
-        self.ids = np.concatenate([self.ids, np.fromiter((i for e in ids for i in e), np.uint32, int(size.sum()))])
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in lots)])
 
     def tokens(self, texts: pa.Array, closing: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each closed by ``closing``, and where each text begins."""

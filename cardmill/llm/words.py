@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLANK = np.zeros(256, dtype=bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -110,7 +111,7 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
     """The rows in batches of about PIECE_BYTES of text, so that memory follows
     the longest text, not the number of rows."""
     for batch in batches:
-        sizes = np.cumsum(np.diff(text_bytes(batch.column(text))[1])) if batch.num_rows else np.zeros(0)
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy().astype(np.int64))
         row = 0
         while row < batch.num_rows:
             done = sizes[row - 1] if row else 0
