@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -33,8 +34,8 @@ from cardmill.sources.tables import read_table
 
 CAPACITY = 4096
 CLOSING_TOKEN = 2
-#: Words whose tokens a task keeps before it starts afresh, which bounds its memory.
-KNOWN_WORDS = 1 << 19
+#: Words whose tokens a Python worker keeps before it starts afresh, which bounds its memory.
+KNOWN_WORDS = 1 << 20
 #: Words given to the tokenizer at once.
 LOT = 1 << 9
 #: Stands as a word of its own between words, to show where the ids of each end.
@@ -108,9 +109,15 @@ class WordTokens:
         return ids, np.concatenate([[0], last + 1])
 
 
+@cache
+def _known_words(definition: str) -> WordTokens:
+    """One per Python worker, so that its later tasks know the words of the earlier ones."""
+    return WordTokens(definition)
+
+
 def _cutter(definition: str, capacity: int, closing: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, task = WordTokens(definition), TaskContext.get().partitionId()
+        words, task = _known_words(definition), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in pieces(batches):
             ids, first = words.tokens(batch.column("text"), closing)
