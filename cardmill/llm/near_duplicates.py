@@ -100,7 +100,8 @@ def _whole_sets(near: Near) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             sets = _lists(list(shingle_sets(batch, near.shingle)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], ["id", "shingles"])
+            columns = [batch.column("doc_id"), batch.column("is_head"), sets]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "is_head", "shingles"])
 
     return run
 
@@ -129,17 +130,26 @@ def _similar_size(n: str, m: str, near: Near) -> Column:
     return (F.col(n) * 100 >= F.col(m) * near.percent) & (F.col(m) * 100 >= F.col(n) * near.percent)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, whole: DataFrame, near: Near) -> DataFrame:
-    """The pairs (head, id) whose shingle sets are near, as links (a, b)."""
-    side = lambda of, column, name: of.select(F.col("id").alias(name), F.col(column).alias(f"s_{name}"))
+def _with_sets(pairs: DataFrame, whole: DataFrame, column: str) -> DataFrame:
+    """Adds the ``column`` of both documents of each pair, as s_head and s_id."""
+    side = lambda of, name: of.select(F.col("id").alias(name), F.col(column).alias(f"s_{name}"))
+    return pairs.join(side(whole.where("is_head"), "head"), "head").join(side(whole, "id"), "id")
+
+
+def _likely(pairs: DataFrame, whole: DataFrame, near: Near) -> DataFrame:
+    """The pairs (head, id) that may be near by the smallest values of their union."""
     both = F.array_intersect("s_head", "s_id")
     union = F.slice(F.sort_array(F.array_union("s_head", "s_id")), 1, near.keep)
     likely = F.size(F.array_intersect(union, both)) * 100 >= F.size(union) * (near.percent - near.slack)
-    join = lambda left, of, column: left.join(side(of, column, "head"), "head").join(side(of, column, "id"), "id")
-    close = join(pairs.where(_similar_size("n_head", "n", near)), sets, "sketch").where(likely).select("head", "id")
-    shared = F.size(both)
+    similar = pairs.where(_similar_size("n_head", "n", near))
+    return _with_sets(similar, whole, "sketch").where(likely).select("head", "id")
+
+
+def _confirmed(pairs: DataFrame, whole: DataFrame, near: Near) -> DataFrame:
+    """The pairs whose full shingle sets are near, as links (a, b)."""
+    shared = F.size(F.array_intersect("s_head", "s_id"))
     near_enough = 100 * shared >= near.percent * (F.size("s_head") + F.size("s_id") - shared)
-    return join(close, whole, "shingles").where(near_enough).select(F.col("head").alias("a"), F.col("id").alias("b"))
+    return _with_sets(pairs, whole, "shingles").where(near_enough).select(F.col("head").alias("a"), F.col("id").alias("b"))
 
 
 def _overlaps(left: pa.Table, right: pa.Table) -> np.ndarray:
@@ -212,7 +222,7 @@ def _links_between_parts(members: DataFrame, whole: DataFrame, near: Near) -> Da
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     left = rows.where("part <> main").select("head", "id", "part", "n", F.lit(0).alias("side"), block("lefts").alias("i"), every("rights").alias("j"))
     right = rows.select("head", "id", "part", "n", F.lit(1).alias("side"), every("lefts").alias("i"), block("rights").alias("j"))
-    filled = left.unionByName(right).join(whole, "id")
+    filled = left.unionByName(right).join(whole.select("id", "shingles"), "id")
     return filled.groupBy("head", "i", "j").applyInArrow(_compare_blocks(near), "a long, b long")
 
 
@@ -225,14 +235,11 @@ def near_duplicates(docs: DataFrame, near: Near = Near()) -> DataFrame:
     ).write.parquet(f"{table}/sketches")
     rows = spark.read.parquet(f"{table}/sketches")
     same = rows.where("n > 0 and doc_id is not null").groupBy("d1", "d2", "n").agg(
-        F.min("doc_id").alias("id"), F.count("*").alias("copies")
+        F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")
     )
     same.write.parquet(f"{table}/same")
     same = spark.read.parquet(f"{table}/same")
-    sets = rows.join(same.select("d1", "d2", "n", F.col("id").alias("doc_id")), ["d1", "d2", "n", "doc_id"], "left_semi")
-    sets.select(F.col("doc_id").alias("id"), "n", "sketch").dropDuplicates(["id", "n"]).write.parquet(f"{table}/sets")
-    sets = spark.read.parquet(f"{table}/sets")
-    _postings(sets, near).write.parquet(f"{table}/postings")
+    _postings(same, near).write.parquet(f"{table}/postings")
     lists = spark.read.parquet(f"{table}/postings")
     head = lists.groupBy("value").agg(F.max_by(F.struct("id", "n"), F.struct("typical", -F.col("id"))).alias("h"))
     lists.join(head, "value").where(F.col("h.id") != F.col("id")).select(
@@ -240,13 +247,15 @@ def near_duplicates(docs: DataFrame, near: Near = Near()) -> DataFrame:
     ).distinct().write.parquet(f"{table}/members")
     members = spark.read.parquet(f"{table}/members")
 
-    ids = members.select(F.explode(F.array("head", "id")).alias("doc_id")).distinct()
-    docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi").mapInArrow(
-        _whole_sets(near), "id long, shingles array<long>"
-    ).write.parquet(f"{table}/whole")
+    role = lambda c: F.struct(F.col(c).alias("doc_id"), F.lit(c == "head").alias("is_head"))
+    ids = members.select(F.inline(F.array(role("head"), role("id")))).groupBy("doc_id").agg(F.max("is_head").alias("is_head"))
+    docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id").mapInArrow(
+        _whole_sets(near), "id long, is_head boolean, shingles array<long>"
+    ).withColumn("sketch", F.slice("shingles", 1, near.keep)).write.parquet(f"{table}/whole")
     whole = spark.read.parquet(f"{table}/whole")
 
-    _confirmed(members, sets, whole, near).write.parquet(f"{table}/links/round=1")
+    _likely(members, whole, near).write.parquet(f"{table}/likely")
+    _confirmed(spark.read.parquet(f"{table}/likely"), whole, near).write.parquet(f"{table}/links/round=1")
     labels = connected_components(spark.read.parquet(f"{table}/links")).withColumnRenamed("node", "id")
     everyone = members.select("head", "id").unionByName(members.select("head", F.col("head").alias("id")).distinct())
     placed = everyone.join(labels, "id", "left").select("head", "id", F.coalesce("component", "id").alias("part"))
