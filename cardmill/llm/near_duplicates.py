@@ -248,8 +248,10 @@ def near_duplicates(docs: DataFrame, near: Near = Near()) -> DataFrame:
     members = spark.read.parquet(f"{table}/members")
 
     role = lambda c: F.struct(F.col(c).alias("doc_id"), F.lit(c == "head").alias("is_head"))
-    ids = members.select(F.inline(F.array(role("head"), role("id")))).groupBy("doc_id").agg(F.max("is_head").alias("is_head"))
-    docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id").mapInArrow(
+    roles = members.select(F.inline(F.array(role("head"), role("id"))))
+    # As a table its size is known: the texts stay in place while it is small enough to broadcast.
+    roles.groupBy("doc_id").agg(F.max("is_head").alias("is_head")).write.parquet(f"{table}/roles")
+    docs.select(F.col("doc_id").cast("long"), "text").join(spark.read.parquet(f"{table}/roles"), "doc_id").mapInArrow(
         _whole_sets(near), "id long, is_head boolean, shingles array<long>"
     ).withColumn("sketch", F.slice("shingles", 1, near.keep)).write.parquet(f"{table}/whole")
     whole = spark.read.parquet(f"{table}/whole")
