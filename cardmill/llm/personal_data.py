@@ -10,6 +10,9 @@ only if its surroundings support it.
 
 The patterns never look at a character run twice (possessive repeats, matches
 begin where a run begins), so long runs of digits or letters cost linear time.
+A bank account may be followed by words that look like more of it.  Its match
+therefore takes only the first four characters and shows a bounded stretch from
+there on, of which the validator picks the whole words that form the account.
 
 Defined results: positions count code points, ends are exclusive; a null or
 empty text has no spans; matches of one kind never overlap and a match that
@@ -67,14 +70,55 @@ def _card(value: Column) -> Column:
     return let(_digits(value), lambda d: F.when(F.length(d).between(12, 19), passes_luhn(d)).otherwise(False))
 
 
-def _account(value: Column) -> Column:
-    bare = F.regexp_replace(value, " ", "")
-    return let(bare, lambda a: F.when(F.length(a).between(15, 34), passes_mod97(a)).otherwise(False))
+#: Characters of a bank account number by country.
+ACCOUNT_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO",
+        16: "BE",
+        18: "DK FI FK FO GL NL SD",
+        19: "MK SI",
+        20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST",
+        26: "IS TR",
+        27: "BI DJ FR GR IT MC MR SM",
+        28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA",
+        30: "JO KW MU YE",
+        31: "MT SC",
+        32: "LC",
+        33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
+
+def _account(stretch: Column) -> Column:
+    """The account number at the start of ``stretch``, or an empty text: as many
+    whole words as its country prescribes, or the most that pass for a country
+    that is not listed."""
+    lengths = F.create_map(*(F.lit(x) for pair in ACCOUNT_LENGTHS.items() for x in pair))
+    prescribed = F.try_element_at(lengths, F.left(stretch, F.lit(2)))
+    words = F.split(stretch, " ")
+    begins = F.transform(
+        F.sequence(F.lit(1), F.size(words)), lambda n: F.array_join(F.slice(words, F.lit(1), n), " ")
+    )
+    fits = lambda a: a.rlike("^[A-Z0-9]{15,34}$") & (F.length(a) == F.coalesce(prescribed, F.length(a)))
+    whole = F.filter(
+        begins, lambda b: let(F.regexp_replace(b, " ", ""), lambda a: F.when(fits(a), passes_mod97(a)).otherwise(False))
+    )
+    return let(whole, lambda w: F.coalesce(F.get(w, F.size(w) - 1), F.lit("")))
 
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of span: ``hint`` must occur in a text for ``pattern`` to match."""
+    """A kind of span: ``hint`` must occur in a text for ``pattern`` to match.
+    With ``takes``, a match takes so many characters only, its first group shows
+    what may belong to the span and ``cut`` gives the part that does."""
 
     name: str
     hint: str
@@ -83,6 +127,8 @@ class Kind:
     score: float
     near: str
     always: bool = True
+    takes: int = 0
+    cut: Callable[[Column], Column] | None = None
 
 
 IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
@@ -116,10 +162,12 @@ KINDS = [
     Kind(
         "iban",
         "",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
-        _account,
+        r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+[A-Za-z0-9]?))[A-Z0-9]{4}",
+        lambda v: v != "",
         0.9,
         "iban|account|bank|transfer",
+        takes=4,
+        cut=_account,
     ),
     Kind(
         "ssn",
@@ -135,6 +183,9 @@ MISLEADING = r"\b(?:version|isbn|order|invoice|serial|part)\b"
 MIN_SCORE = 0.6
 
 
+SPANS = "array<struct<start:int,rank:int,kind:string,end:int,score:double>>"
+
+
 def _running_total(numbers: Column) -> Column:
     """For each number the sum of those before it, in blocks so that the work
     does not grow with the square of their count."""
@@ -155,16 +206,29 @@ def _running_total(numbers: Column) -> Column:
     )
 
 
+def _apart(spans: Column) -> Column:
+    """The spans without those that begin inside an earlier one that stays."""
+    inside = F.filter(spans, lambda s, i: (i > 0) & (s["start"] < F.get(spans, i - 1)["end"]))
+    free = lambda kept, s: (F.size(kept) == 0) | (F.get(kept, F.size(kept) - 1)["end"] <= s["start"])
+    add = lambda kept, s: F.when(free(kept, s), F.concat(kept, F.array(s))).otherwise(kept)
+    return F.when(F.size(inside) == 0, spans).otherwise(F.aggregate(spans, F.array().cast(SPANS), add))
+
+
 def _spans(kind: Kind, rank: int, found: Column, between: Column) -> Column:
     """Confirmed spans from the matches and the pieces of text around them."""
     at = F.sequence(F.lit(0), F.size(found) - 1)
-    lengths = F.transform(at, lambda i: F.length(F.get(found, i)) + F.length(F.get(between, i)))
+    taken = lambda value: F.lit(kind.takes) if kind.takes else F.length(value)
+    lengths = F.transform(at, lambda i: taken(F.get(found, i)) + F.length(F.get(between, i)))
 
     def span(before: Column, i: Column) -> Column:
-        value, start = F.get(found, i), before + F.length(F.get(between, i))
-        near = F.lower(
-            F.concat_ws(" ", F.right(F.get(between, i), F.lit(CONTEXT_CHARS)), F.left(F.get(between, i + 1), F.lit(CONTEXT_CHARS)))
-        )
+        start = before + F.length(F.get(between, i))
+        if kind.takes:  # the rest of the value lies in the piece after the match
+            rest = lambda v: F.substring(F.get(between, i + 1), F.length(v) - kind.takes + 1, F.lit(CONTEXT_CHARS))
+            return let(kind.cut(F.get(found, i)), lambda v: judged(v, start, i, rest(v)))
+        return judged(F.get(found, i), start, i, F.left(F.get(between, i + 1), F.lit(CONTEXT_CHARS)))
+
+    def judged(value: Column, start: Column, i: Column, after: Column) -> Column:
+        near = F.lower(F.concat_ws(" ", F.right(F.get(between, i), F.lit(CONTEXT_CHARS)), after))
         score = (
             F.lit(kind.score)
             + F.when(near.rlike(kind.near), 0.2).otherwise(0.0)
@@ -180,10 +244,8 @@ def _spans(kind: Kind, rank: int, found: Column, between: Column) -> Column:
 
     least = 0.0 if kind.always else MIN_SCORE
     spans = let(lengths, lambda n: F.transform(_running_total(n), span))
-    return F.filter(spans, lambda s: s["score"] >= least)
-
-
-SPANS = "array<struct<start:int,rank:int,kind:string,end:int,score:double>>"
+    kept = F.filter(spans, lambda s: s["score"] >= least)
+    return let(kept.cast(SPANS), _apart) if kind.takes else kept
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -192,7 +254,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text = F.col("_t")
     out = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_t"))
     found = {
-        f"_m{i}": F.when(text.contains(k.hint), F.regexp_extract_all(text, F.lit(k.pattern), F.lit(0))).otherwise(none)
+        f"_m{i}": F.when(text.contains(k.hint), F.regexp_extract_all(text, F.lit(k.pattern), F.lit(int(k.takes > 0)))).otherwise(none)
         for i, k in enumerate(KINDS)
     }
     out = out.withColumns(found)

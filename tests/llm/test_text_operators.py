@@ -241,6 +241,39 @@ def test_personal_data_matches_plain_patterns(spark):
     assert [(s["start"], s["end"]) for s in accounts] == [(5, 32)]
 
 
+ACCOUNTS = [  # made up or from public examples: (text, accounts in it)
+    ("DE89 3704 0044 0532 0130 00 Please pay", ["DE89 3704 0044 0532 0130 00"]),
+    ("DE89 3704 0044 0532 0130 00 500 EUR", ["DE89 3704 0044 0532 0130 00"]),
+    (
+        "to DE89 3704 0044 0532 0130 00 GB29 NWBK 6016 1331 9268 19 NO93 8601 1117 947 BE68539007547034",
+        ["DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "NO93 8601 1117 947", "BE68539007547034"],
+    ),
+    ("AT12 DE89 3704 0044 0532 0130 00", ["DE89 3704 0044 0532 0130 00"]),
+    ("MT84MALT011000012345MTLCAST001S A", ["MT84MALT011000012345MTLCAST001S"]),
+    ("DE89 3704 0044 0532 0130 00x, DE89 3704 0044 0532 0130 0", []),
+]
+
+
+def test_accounts_end_where_their_country_says(spark):
+    found = personal_data.find_personal_data(table(spark, [t for t, _ in ACCOUNTS], repeat=False)).collect()
+    for r in found:
+        text, want = ACCOUNTS[r["doc_id"]]
+        assert [text[s["start"] : s["end"]] for s in r["spans"] if s["kind"] == "iban"] == want
+    assert len(found) == len(ACCOUNTS)
+
+
+def test_accounts_of_unlisted_countries_and_spans_inside_others(spark):
+    def account(start, rest):  # made up, with the check digits that make it pass
+        number = "".join(str(int(c, 36)) for c in f"{rest}{start}00".replace(" ", ""))
+        return f"{start}{98 - int(number) % 97:02} {rest}"
+
+    inner = account("NO", "8601 1117 947")
+    outer = account("ZZ", f"1234 {inner}")
+    text = f"{outer}, {inner}"
+    (row,) = personal_data.find_personal_data(table(spark, [text], repeat=False)).collect()
+    assert [text[s["start"] : s["end"]] for s in row["spans"] if s["kind"] == "iban"] == [outer, inner]
+
+
 # Near duplicates, passages
 
 
