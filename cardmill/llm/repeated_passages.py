@@ -13,8 +13,10 @@ and neighbouring windows mostly share their anchor and travel as one span.
    and are left out.
 2. The others are reduced to distinct spans, marked if they occur twice.
 3. Each shard builds a compressed FM-index of its spans and streams them through
-   it: backward search reports the windows that occur again.  An anchor with
-   very many different spans is dealt out window by window instead.
+   it: backward search reports the windows that occur again.  Spans of an anchor
+   with very many different ones, as a passage quoted everywhere has, would not
+   fit one shard.  Their windows are counted by hash instead, which needs no
+   task to hold all copies.
 4. The reported windows go back to their documents, which drop those words.
 
 Defined results: a null text has no words; repeated rows count as occurrences
@@ -103,28 +105,49 @@ def _fill(rule: Passage, shards: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in pieces(batches):
             words = split_words(batch.column("text"))
-            wanted = batch.column("spans")
-            text = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy(zero_copy_only=False))
-            at, count, anchor, span, twice, split = (f.to_numpy(zero_copy_only=False) for f in wanted.flatten().flatten())
-            # A split span becomes one entry per window, dealt by the window's own hash.
-            times = np.where(split, count, 1)
-            entry = np.repeat(np.arange(len(at)), times)
-            offset = np.arange(len(entry)) - np.repeat(np.cumsum(times) - times, times)
-            start = words.first[text[entry]] + at[entry] + offset
-            length = np.where(split, rule.size, count + rule.size - 1)[entry]
-            key = np.where(split[entry], windows(words, rule.size)[0][start].view(np.int64), anchor[entry])
+            text, (at, count, anchor, span, twice) = _wanted(batch)
+            start, length = words.first[text] + at, count + rule.size - 1
             ends = np.cumsum(length)
             source = np.repeat(start - (ends - length), length) + np.arange(int(ends[-1]) if len(ends) else 0)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(key % shards),
-                    pa.array(anchor[entry]),
-                    pa.array(span[entry]),
-                    pa.array(offset.astype(np.int32)),
-                    pa.array(twice[entry].astype(bool)),
+                    pa.array(anchor % shards),
+                    pa.array(anchor),
+                    pa.array(span),
+                    pa.array(twice.astype(bool)),
                     pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), _signed(words.hash[source])),
                 ],
-                ["shard", "anchor", "span", "offset", "twice", "words"],
+                ["shard", "anchor", "span", "twice", "words"],
+            )
+
+    return run
+
+
+def _wanted(batch: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For the spans listed with each text: the row of the text, and their fields."""
+    wanted = batch.column("spans")
+    text = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy(zero_copy_only=False))
+    return text, [f.to_numpy(zero_copy_only=False) for f in wanted.flatten().flatten()]
+
+
+def _window_hashes(rule: Passage) -> Callable[[Batches], Batches]:
+    """The wanted spans with the hashes of their windows."""
+
+    def run(batches: Batches) -> Batches:
+        for batch in pieces(batches):
+            words = split_words(batch.column("text"))
+            text, (at, count, anchor, span, twice) = _wanted(batch)
+            ends = np.cumsum(count)
+            source = np.repeat(words.first[text] + at - (ends - count), count) + np.arange(int(ends[-1]) if len(ends) else 0)
+            hashes = _signed(windows(words, rule.size)[0][source])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(anchor),
+                    pa.array(span),
+                    pa.array(twice.astype(bool)),
+                    pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), hashes),
+                ],
+                ["anchor", "span", "twice", "windows"],
             )
 
     return run
@@ -142,10 +165,9 @@ def _search(rule: Passage) -> Callable[[pa.Table], pa.Table]:
         low, high = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
         first = np.cumsum(lengths) - lengths
         row = np.searchsorted(first, low, side="right") - 1
-        offset = shard.column("offset").to_numpy()[row]
         found = shard.select(["anchor", "span"]).take(pa.array(row))
-        return found.append_column("low", pa.array((low - first[row] + offset).astype(np.int32))).append_column(
-            "high", pa.array((high - first[row] + offset + rule.size - 1).astype(np.int32))
+        return found.append_column("low", pa.array((low - first[row]).astype(np.int32))).append_column(
+            "high", pa.array((high - first[row] + rule.size - 1).astype(np.int32))
         )
 
     return run
@@ -173,6 +195,16 @@ def _remove(batches: Batches) -> Batches:
         )
 
 
+def _counted(spans: DataFrame, rule: Passage) -> DataFrame:
+    """anchor, span, low, high of the windows that occur again in ``spans``.  Equal
+    windows have the same anchor, so none lies outside the spans of its anchor."""
+    each = spans.select("anchor", "span", "twice", F.posexplode("windows").alias("low", "window"))
+    again = each.groupBy("window").agg(F.count("*").alias("n"), F.max("twice").alias("twice")).where("n > 1 or twice")
+    return each.join(again.select("window"), "window", "left_semi").select(
+        "anchor", "span", "low", (F.col("low") + rule.size).alias("high")
+    )
+
+
 def find_repeated_passages(docs: DataFrame, rule: Passage = Passage()) -> DataFrame:
     """doc, low, high: ranges of words (end exclusive) covered by repeated
     windows; ``doc`` is the 64-bit hash of doc_id and text."""
@@ -188,20 +220,28 @@ def find_repeated_passages(docs: DataFrame, rule: Passage = Passage()) -> DataFr
     )
     distinct.write.parquet(f"{table}/distinct")
     distinct = spark.read.parquet(f"{table}/distinct")
-    busy = distinct.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > ANCHOR_SPANS)
-    wanted = distinct.join(busy.select("anchor", F.lit(True).alias("busy")), "anchor", "left").select(
-        F.col("place.doc").alias("doc"),
-        F.struct("place.at", "place.count", "anchor", "span", "twice", F.coalesce("busy", F.lit(False)).alias("split")).alias("s"),
+    distinct.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > ANCHOR_SPANS).select("anchor").write.parquet(
+        f"{table}/busy"
     )
+    busy = spark.read.parquet(f"{table}/busy")
+
+    def with_texts(spans: DataFrame) -> DataFrame:
+        span = F.struct("place.at", "place.count", "anchor", "span", "twice")
+        by_doc = spans.groupBy(F.col("place.doc").alias("doc")).agg(F.collect_list(span).alias("spans"))
+        return texts.join(by_doc, "doc").select("text", "spans")
+
     words = distinct.agg(F.sum(F.col("place.count") + rule.size)).first()[0] or 0
-    by_doc = wanted.groupBy("doc").agg(F.collect_list("s").alias("spans"))
-    filled = texts.join(by_doc, "doc").select("text", "spans").mapInArrow(
-        _fill(rule, words // SHARD_WORDS + 1),
-        "shard long, anchor long, span long, offset int, twice boolean, words array<long>",
+    filled = with_texts(distinct.join(busy, "anchor", "left_anti")).mapInArrow(
+        _fill(rule, words // SHARD_WORDS + 1), "shard long, anchor long, span long, twice boolean, words array<long>"
     )
     filled.groupBy("shard").applyInArrow(_search(rule), "anchor long, span long, low int, high int").write.parquet(
         f"{table}/found"
     )
+    if not busy.isEmpty():
+        with_texts(distinct.join(busy, "anchor", "left_semi")).mapInArrow(
+            _window_hashes(rule), "anchor long, span long, twice boolean, windows array<long>"
+        ).write.parquet(f"{table}/windows")
+        _counted(spark.read.parquet(f"{table}/windows"), rule).write.mode("append").parquet(f"{table}/found")
     found = spark.read.parquet(f"{table}/found")
     return places.join(found, ["anchor", "span"]).select(
         "doc", (F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high")

@@ -292,6 +292,28 @@ def test_repeated_passages_match_all_windows(docs, rows, size):
     assert Counter((r["doc_id"], r["n_words"], r["text"]) for r in found) == repeated_words(rows, size)
 
 
+def test_a_passage_quoted_everywhere_does_not_fill_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "ANCHOR_SPANS", 8)
+    search = repeated_passages._search
+
+    def small_shards_only(rule):
+        run = search(rule)
+
+        def checked(shard):
+            assert len(shard) < 100, f"{len(shard)} entries in one shard"
+            return run(shard)
+
+        return checked
+
+    monkeypatch.setattr(repeated_passages, "_search", small_shards_only)
+    quoted = prose(5000, 50)
+    texts = [f"{prose(5001 + i, 30)} {quoted} {prose(6001 + i, 30)}" for i in range(200)] + [quoted, prose(7001, 90)]
+    docs = table(spark, texts)
+    rows = [(r["doc_id"], r["text"]) for r in docs.collect()]
+    found = repeated_passages.remove_repeated_passages(docs).collect()
+    assert Counter((r["doc_id"], r["n_words"], r["text"]) for r in found) == repeated_words(rows, 35)
+
+
 # Shards
 
 
