@@ -10,6 +10,8 @@ null, which makes both kinds of collision impossible.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,3 +59,16 @@ def with_fingerprint(df: DataFrame, columns: list[str], name: str = "fingerprint
     parts = [_length_prefixed(F.col(n)) for n in temp] if null_safe else [F.col(n) for n in temp]
     joined = F.concat_ws("|" if null_safe else "||", *parts)
     return texts.withColumn(name, F.md5(joined)).drop(*temp)
+
+
+def content_by_load(df: DataFrame, columns: list[str]) -> dict:
+    """load_date -> a text that changes when the rows of that load do, in any order."""
+    half = F.conv(F.substring("_row", 1, 15), 16, 10).cast("decimal(38,0)")
+    rows = with_fingerprint(df.select("load_date", *columns), columns, "_row", null_safe=True)
+    found = rows.groupBy("load_date").agg(F.count("*").alias("n"), F.sum(half).alias("total"))
+    return {r["load_date"]: f"{r['n']}:{r['total']}" for r in found.collect()}
+
+
+def chained(before: str, *parts: object) -> str:
+    """A digest of everything that led to a state: the one before it and what was added."""
+    return hashlib.sha256("|".join([before, *map(str, parts)]).encode()).hexdigest()

@@ -7,8 +7,11 @@ extracted (current batch only), written, and published - card tables
 overwritten per tenant, transaction tables appended, users merged into the
 dimension with the load date as the version date.
 
-Each published load is noted below ``finished``, with the tables it wrote.  A
-restart continues after the last noted load, so nothing is appended twice.
+Each published load is noted below ``finished``, with the tables it wrote and a
+digest of the silver rows of this and all earlier loads.  A restart continues
+after the last load whose digest still holds: when a tenant delivers late for an
+earlier date, that load and all later ones are published again, each replacing
+its own rows.
 """
 
 from __future__ import annotations
@@ -20,12 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardmill.functions.fingerprint import chained, content_by_load
 from cardmill.plans import gold
 from cardmill.plans.ingest import ingest_bronze, load_silver, read_silver
 from cardmill.schemas import DECLARED_COLUMNS
 from cardmill.sources.landing import LANE_KEY
 from cardmill.sources.storage import is_complete, path_exists
 
+NOTE = "table string, mode string, path string, schema string, state string"
+
 
 def run_etl(
     spark: SparkSession,
@@ -41,12 +47,22 @@ def run_etl(
     loaded = report.filter(F.col("status") == "loaded").select(*LANE_KEY, "dataset")
     loaded = loaded.cache()
     load_silver(spark, f"{root}/bronze", loaded, f"{root}/silver", as_of)
-    loads = sorted(r[0] for r in loaded.select("load_date").distinct().collect())
+    loads = {r[0] for r in loaded.select("load_date").distinct().collect()}
+    contents = {}
+    for dataset, columns in DECLARED_COLUMNS.items():
+        if path_exists(spark, f"{root}/silver/{dataset}"):
+            rows = read_silver(spark, f"{root}/silver", dataset)
+            contents[dataset] = content_by_load(rows, ["tax_year", "client_code", *(name for name, _ in columns)])
+            loads |= set(contents[dataset])
     latest: dict[str, tuple] = {}
-    for load_date in loads:
+    state, changed = "", False
+    for load_date in sorted(loads):
+        state = chained(state, load_date, *(contents.get(d, {}).get(load_date) for d in DECLARED_COLUMNS))
         note = f"{root}/finished/load_date={load_date}"
-        if is_complete(spark, note):
-            for table, mode, path, schema in spark.read.parquet(note).collect():  # one row per gold table
+        noted = spark.read.schema(NOTE).parquet(note).collect() if is_complete(spark, note) else []  # one row per gold table
+        changed = changed or not noted or noted[0]["state"] != state
+        if not changed:
+            for table, mode, path, schema, _ in noted:
                 where = gold.Written(path, T.StructType.fromJson(json.loads(schema)))
                 latest[table] = (table, mode, where)
                 if mode == "scd2":
@@ -61,15 +77,24 @@ def run_etl(
                 )
         if set(views) != set(DECLARED_COLUMNS):
             continue
+        if noted:  # no longer finished, should this run stop before the load is published
+            spark.createDataFrame([], NOTE).write.mode("overwrite").parquet(note)
         paths = gold.run_extracts(spark, views, f"{root}/extracts_by_load/load_date={load_date}", as_of)
         written = gold.publish_extracts(
-            spark, paths, f"{root}/gold", dimension, as_of=load_date, skip_duplicate_keys=True, keep_other_tenants=True
+            spark,
+            paths,
+            f"{root}/gold",
+            dimension,
+            as_of=load_date,
+            skip_duplicate_keys=True,
+            keep_other_tenants=True,
+            replace_load=load_date,
         )
         for table, mode, where in written:
             latest[table] = (table, mode, where)
             if mode == "scd2":
                 dimension = gold.read_written(spark, where)
-        noted = [(table, mode, where.path, where.schema.json()) for table, mode, where in written]
-        spark.createDataFrame(noted, "table string, mode string, path string, schema string").write.parquet(note)
+        done = [(table, mode, where.path, where.schema.json(), state) for table, mode, where in written]
+        spark.createDataFrame(done, NOTE).write.mode("overwrite").parquet(note)
     loaded.unpersist()
     return gold.gold_counts(spark, list(latest.values()))

@@ -139,9 +139,12 @@ def publish_extracts(
     users_filter: Callable[[DataFrame], DataFrame] | None = None,
     skip_duplicate_keys: bool = False,
     keep_other_tenants: bool = False,
+    replace_load: dt.date | None = None,
 ) -> list[tuple[str, str, Written]]:
     """Route each written extract to its gold table.
 
+    With ``replace_load``, the rows appended to a tenant's table lie below a
+    folder of that load, so that publishing the load again replaces them.
     ``dimension`` is the current user dimension; the users extract (after
     ``users_filter``) is merged into it and the new snapshot published as
     ``users_filter``) is merged into it  Returns (table, mode, where) per table written.
@@ -155,6 +158,9 @@ def publish_extracts(
             if mode == "overwrite":
                 replace = replace_partitions if keep_other_tenants else replace_all
                 replace(extract_rows, target, ["client_code"])
+            elif replace_load is not None:
+                dated = extract_rows.withColumn("load_date", F.lit(replace_load))
+                replace_partitions(dated, target, ["client_code", "load_date"])
             else:
                 append_partitions(extract_rows, target, ["client_code"])
             written.append((table, mode, Written(target, extract_rows.schema)))

@@ -1,8 +1,9 @@
 """Replay user deliveries, in load order, into the versioned dimension.
 
 Each load is merged into the previous load's snapshot and written as its own
-snapshot folder before the next load starts; a stopped replay resumes at the
-first load without a committed snapshot.  Keys with several distinct rows in
+snapshot folder before the next load starts.  Snapshots are named by a digest of
+all rows that led to them, so a replay resumes at the first load that has no
+committed snapshot or whose past has changed.  Keys with several distinct rows in
 one load are left out of that load (and reported) instead of stopping the
 replay.  The users extract of every delivery is computed and written once,
 so the card aggregation is not repeated per load.
@@ -15,9 +16,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardmill.functions.fingerprint import chained, content_by_load
 from cardmill.operators import extracts as ex
 from cardmill.operators import scd
-from cardmill.schemas import DIMENSION_NAMES
+from cardmill.schemas import DECLARED_COLUMNS, DIMENSION_NAMES
 from cardmill.sources.storage import is_complete
 
 
@@ -58,19 +60,24 @@ def replay_loads(
         r[0]
         for r in views["users"].select("load_date").distinct().filter(F.col("load_date") > F.lit(after_day)).collect()
     )
-    # A delivery that arrived since an earlier run needs an extract of its own.
-    extract_path = f"{root}/users_extract/loads={len(loads)}-{loads[-1] if loads else 'none'}"
+    content = lambda name: content_by_load(views[name], ["client_code", *(c for c, _ in DECLARED_COLUMNS[name])])
+    users, cards = content("users"), sorted(map(str, content("cards").items()))
+    extract_path = f"{root}/users_extract/of={chained('', *cards, *sorted(map(str, users.items())))}"
     if not is_complete(spark, extract_path):
         all_users_extract(spark, views).write.mode("overwrite").parquet(extract_path)
     extract = spark.read.parquet(extract_path)
     current = start.select(*DIMENSION_NAMES)
+    # Every load's credit sums come from all cards.
+    state, reports = chained("", *cards), []
     for load_date in loads:
-        snapshot = f"{root}/snapshots/load_date={load_date.isoformat()}"
-        dropped = f"{root}/left_out/load_date={load_date.isoformat()}"
+        state = chained(state, load_date, users[load_date])
+        snapshot = f"{root}/snapshots/load_date={load_date.isoformat()}/of={state}"
+        dropped = f"{root}/left_out/load_date={load_date.isoformat()}/of={state}"
+        reports.append(dropped)
         if not is_complete(spark, snapshot):
             merged, dups = merge_load(current, load_source(extract, load_date), load_date)
             dups.write.mode("overwrite").parquet(dropped)
             merged.write.mode("overwrite").parquet(snapshot)
         current = spark.read.parquet(snapshot)
-    report = spark.read.parquet(f"{root}/left_out") if loads else None
+    report = spark.read.option("basePath", f"{root}/left_out").parquet(*reports).drop("of") if loads else None
     return current, report

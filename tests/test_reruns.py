@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardmill.jobs.extracts import silver_datasets
 from cardmill.jobs.gold import etl_end_to_end
 from cardmill.operators import analytics, quality, scd
+from cardmill.plans.etl import run_etl
 from cardmill.plans.replay import replay_loads
 from cardmill.sources import storage
 from cardmill.sources.tables import read_table
@@ -57,6 +58,31 @@ def test_replay_merges_a_delivery_that_arrives_later(spark, data_root, scratch):
     assert day(again).exceptAll(day(once)).count() == 0 and again.count() == once.count()
 
 
+def test_replay_takes_in_late_rows_and_dates(spark, data_root, scratch):
+    base = str(data_root / "sf0.001")
+    start, views = read_table(spark, base, "holder_versions"), silver_datasets(spark, base)
+    users = views["users"].where("load_date <= '2024-04-05'")
+    part = users.where("load_date != '2024-03-05' and not (load_date = '2024-02-05' and id % 2 = 0)")
+    replay_loads(spark, {**views, "users": part}, start, f"{scratch}/a")
+    again, _ = replay_loads(spark, {**views, "users": users}, start, f"{scratch}/a")
+    once, _ = replay_loads(spark, {**views, "users": users}, start, f"{scratch}/b")
+    assert again.exceptAll(once).count() == 0 and again.count() == once.count()
+
+
+def test_chain_publishes_a_tenant_that_delivers_late(spark, data_root, scratch):
+    base = str(data_root / "sf0.001")
+    lines, requests = (read_table(spark, base, t) for t in ("landing_lines", "load_requests"))
+    days = [r[0] for r in requests.select("load_date").distinct().orderBy("load_date").limit(2).collect()]
+    requests = requests.where(F.col("load_date").isin(days))
+    start = read_table(spark, base, "holder_versions")
+    first = requests.agg(F.min(F.struct("load_date", "client_code")).alias("f")).first()["f"]
+    late = (F.col("load_date") == first["load_date"]) & (F.col("client_code") == first["client_code"])
+    run = lambda asked, root: sorted(map(str, run_etl(spark, lines, asked, start, root).collect()))
+    before = run(requests.where(~late), f"{scratch}/a")
+    once = run(requests, f"{scratch}/b")
+    assert run(requests, f"{scratch}/a") == once != before
+
+
 def test_whole_chain_twice_changes_nothing(spark, data_root, scratch):
     base = str(data_root / "sf0.001")
     first = sorted(map(str, etl_end_to_end(spark, base, out_dir=scratch).collect()))
