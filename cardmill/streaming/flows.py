@@ -8,6 +8,9 @@ stopped: file sinks commit each batch with the checkpoint, and foreachBatch
 writes are keyed by batch id (overwrite of that batch's partition), so a
 batch replayed after a failure replaces its own output instead of adding a
 copy.
+
+A load may arrive as any number of files, over several batches.  What depends on
+whole loads therefore goes by ``load_date``, never by batch.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardmill.functions.fingerprint import with_fingerprint
 from cardmill.functions.money import money_value
 from cardmill.functions.text import day_of
 from cardmill.operators import extracts as ex
@@ -25,8 +29,8 @@ from cardmill.operators import scd
 from cardmill.operators.audit import add_audit_columns, batch_id, silver_form
 from cardmill.plans.ingest import bronze_counts, write_bronze
 from cardmill.schemas import DIMENSION_NAMES
-from cardmill.sources.landing import FILE_KEY
-from cardmill.sources.storage import is_complete, path_exists
+from cardmill.sources.landing import FILE_KEY, LANE_KEY
+from cardmill.sources.storage import path_exists
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -47,6 +51,13 @@ def _run(writer) -> list[dict]:
     return [p for p in query.recentProgress]
 
 
+def _arrived(spark: SparkSession, batch: DataFrame, folder: str, batch_no: int) -> DataFrame:
+    """Keeps the batch below ``folder``; all rows up to this batch, with their batch."""
+    batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_no}")
+    schema = T.StructType([*batch.schema.fields, T.StructField("batch", T.LongType())])
+    return spark.read.schema(schema).parquet(folder).filter(F.col("batch") <= batch_no)
+
+
 def silver_append(stream: DataFrame, sink: str, checkpoint: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Transactions with silver audit columns, appended as deliveries arrive."""
     audited = stream.transform(add_audit_columns(batch_id("transactions"), as_of))
@@ -71,10 +82,10 @@ def debit_transactions_gold(
 
 
 def dedupe_transactions(stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
-    """Pass a transaction row when its id was not seen in an earlier batch;
-    within a batch exact repeats pass once and distinct rows of an id all pass.
+    """Pass a transaction row when its id was not seen in an earlier load; within
+    a load exact repeats pass once and distinct rows of an id all pass.
 
-    Seen ids are kept in ``<sink>/_seen`` per batch, so they survive restarts;
+    Rows passed are noted in ``<sink>/_seen`` per batch, so they survive restarts;
     a replayed batch compares only with earlier batches.
     """
     out_path = f"{sink.rstrip('/')}/rows"
@@ -82,13 +93,19 @@ def dedupe_transactions(stream: DataFrame, sink: str, checkpoint: str) -> DataFr
 
     def process(batch: DataFrame, batch_no: int) -> None:
         spark = batch.sparkSession
-        rows = batch.distinct()
+        rows = with_fingerprint(batch.distinct(), batch.columns, "_row", null_safe=True)
+        loads = rows.select("id", "load_date")
         if path_exists(spark, seen_path):
-            seen = spark.read.parquet(seen_path).filter(F.col("batch") < batch_no).select("id")
-            rows = rows.join(seen, "id", "left_anti").select(*batch.columns)
+            seen = spark.read.schema("id long, load_date date, _row string, batch long").parquet(seen_path)
+            seen = seen.filter(F.col("batch") < batch_no)
+            rows = rows.join(seen.select("_row"), "_row", "left_anti")
+            loads = loads.unionByName(seen.select("id", "load_date"))
+        first = loads.groupBy(F.col("id").alias("_id")).agg(F.min("load_date").alias("_first"))
+        rows = rows.join(first, (F.col("id") == F.col("_id")) & (F.col("_first") < F.col("load_date")), "left_anti")
         target = f"{out_path}/batch={batch_no}"
-        rows.write.mode("overwrite").parquet(target)
-        spark.read.parquet(target).select("id").distinct().write.mode("overwrite").parquet(f"{seen_path}/batch={batch_no}")
+        rows.select(*batch.columns).write.mode("overwrite").parquet(target)
+        passed = with_fingerprint(spark.read.schema(batch.schema).parquet(target), batch.columns, "_row", null_safe=True)
+        passed.select(F.col("id").cast("long"), "load_date", "_row").write.mode("overwrite").parquet(f"{seen_path}/batch={batch_no}")
 
     _run(stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
     spark = stream.sparkSession
@@ -102,33 +119,41 @@ def daily_spend_by_client(
 ) -> tuple[DataFrame, DataFrame]:
     """Event-time daily spend per tenant, dropping late rows.
 
-    The watermark before a batch is the greatest day of all earlier batches
-    minus ``late_after_days``; rows of the batch with an older day are
-    dropped.  (Spark's own late-row filter for stateful operators uses the
-    watermark of the batch before, one batch behind this rule, so the rule
-    is applied here.)  Each batch writes, keyed by its batch id, its per
-    (tenant, day) partial aggregates and its statistics (greatest day, rows,
-    dropped rows); the greatest days of committed batches give the next
-    watermark, so a restart resumes with the same watermark.  The result is
-    the sum of the partial aggregates.  Returns (result, dropped per batch).
+    The watermark before a load is the greatest day of all earlier loads
+    minus ``late_after_days``; rows of the load with an older day are
+    dropped.  (Spark's own late-row filter for stateful operators goes by
+    batch, so the rule is applied here.)  Each batch writes, keyed by its
+    batch id, its per (tenant, day) partial aggregates and its statistics per
+    load (greatest day, rows, dropped rows); the greatest days of committed
+    batches give the next watermark, so a restart resumes with the same
+    watermark.  The result is the sum of the partial aggregates.  Returns
+    (result, dropped per batch).
     """
     root = sink.rstrip("/")
     partials, stats = f"{root}/partials", f"{root}/batches"
+    stats_schema = "load_date date, max_day date, rows bigint, dropped_rows bigint, batch bigint"
 
     def process(batch: DataFrame, batch_no: int) -> None:
         spark = batch.sparkSession
         rows = batch.select(
-            "client_code", day_of("date").alias("day"), money_value("amount").alias("amount_value")
+            "client_code", "load_date", day_of("date").alias("day"), money_value("amount").alias("amount_value")
         ).persist()
-        mark = None
+        days = rows.groupBy("load_date").agg(F.max("day").alias("max_day"))
+        own = {r["load_date"] for r in days.collect()}
         if path_exists(spark, stats):
-            seen = spark.read.parquet(stats).filter(F.col("batch") < batch_no).agg(F.max("max_day")).first()[0]
-            mark = seen - dt.timedelta(days=late_after_days) if seen is not None else None
-        late = F.lit(False) if mark is None else F.coalesce(F.col("day") < F.lit(mark), F.lit(False))
+            earlier = spark.read.schema(stats_schema).parquet(stats).filter(F.col("batch") < batch_no)
+            days = days.unionByName(earlier.select("load_date", "max_day"))
+        known = [(r["load_date"], r["max_day"]) for r in days.collect() if r["load_date"] and r["max_day"]]
+        late = F.lit(False)
+        for load in own - {None}:
+            before = [day for other, day in known if other < load]
+            if before:
+                mark = max(before) - dt.timedelta(days=late_after_days)
+                late = late | F.coalesce((F.col("load_date") == F.lit(load)) & (F.col("day") < F.lit(mark)), F.lit(False))
         rows.filter(~late).groupBy("client_code", "day").agg(
             F.count(F.lit(1)).alias("txn_rows"), F.sum("amount_value").alias("spend")
         ).write.mode("overwrite").parquet(f"{partials}/batch={batch_no}")
-        rows.agg(
+        rows.groupBy("load_date").agg(
             F.max("day").alias("max_day"),
             F.count(F.lit(1)).alias("rows"),
             F.count(F.when(late, 1)).alias("dropped_rows"),
@@ -141,21 +166,23 @@ def daily_spend_by_client(
     result = spark.read.schema(partial_schema).parquet(partials).groupBy("client_code", "day").agg(
         F.sum("txn_rows").alias("txn_rows"), F.sum("spend").alias("spend")
     )
-    dropped = spark.read.schema("max_day date, rows bigint, dropped_rows bigint, batch bigint").parquet(stats).select(
-        "batch", "rows", "dropped_rows"
+    dropped = spark.read.schema(stats_schema).parquet(stats).groupBy("batch").agg(
+        F.sum("rows").alias("rows"), F.sum("dropped_rows").alias("dropped_rows")
     )
     return result, dropped
 
 
 def bronze_ingest(stream: DataFrame, bronze_root: str, checkpoint: str) -> DataFrame:
     """Landing lines as they arrive -> typed bronze per lane and dataset.
-    A batch carries whole files, so each file meets its own header."""
+    A lane is written from all its lines that have arrived so far, which are kept
+    in ``<bronze_root>/_arrived``."""
 
     def process(batch: DataFrame, batch_no: int) -> None:
-        batch = batch.persist()
-        files = batch.select(*FILE_KEY).distinct()
-        write_bronze(batch, files, bronze_root)
-        batch.unpersist()
+        lines = _arrived(batch.sparkSession, batch, f"{bronze_root.rstrip('/')}/_arrived", batch_no)
+        touched = lines.filter(F.col("batch") == batch_no).select(*LANE_KEY).distinct()
+        lines = lines.join(touched, LANE_KEY, "left_semi").drop("batch").persist()
+        write_bronze(lines, lines.select(*FILE_KEY).distinct(), bronze_root)
+        lines.unpersist()
 
     _run(stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
     spark = stream.sparkSession
@@ -169,51 +196,41 @@ def scd2_apply(
     root: str,
     checkpoint: str,
 ) -> DataFrame:
-    """Merge each arriving user delivery (one load per batch) into the
-    dimension, as-of its load date; keys with several distinct rows in a
-    load are left out of that load and written to ``<root>/left_out``.
+    """Merge each arriving user delivery into the dimension, as-of its load
+    date; keys with several distinct rows in a load are left out of that load
+    and written to ``<root>/left_out``.
 
-    Batch N reads snapshot N-1 (or ``start``) and writes snapshot N; a
-    replayed batch rewrites the same snapshot.  Returns the latest snapshot.
+    Each load has a snapshot, made from the one before it (or ``start``) and all
+    rows of the load that have arrived.  A batch makes the snapshots anew from
+    its first load on.  Returns the latest snapshot.
     """
     root = root.rstrip("/")
     snapshots = f"{root}/snapshots"
     outer = stream.sparkSession
 
-    def snapshot(n: int) -> str:
-        return f"{snapshots}/batch={n}"
+    def snapshot(load_date: dt.date) -> str:
+        return f"{snapshots}/load_date={load_date}"
 
     def process(batch: DataFrame, batch_no: int) -> None:
-        # Keep the arrived delivery, then work on it in the job's own session
-        # (the batch belongs to the stream's session, which does not see
-        # views registered by the job).
-        delivery = f"{root}/deliveries/batch={batch_no}"
-        batch.write.mode("overwrite").parquet(delivery)
-        users = outer.read.parquet(delivery)
-        previous = start.select(*DIMENSION_NAMES)
-        for n in range(batch_no - 1, -1, -1):
-            if is_complete(outer, snapshot(n)):
-                previous = outer.read.parquet(snapshot(n))
-                break
-        loads = [r[0] for r in users.select("load_date").distinct().orderBy("load_date").collect()]
-        for load_date in loads:
-            views = {
-                "users": silver_form(users.filter(F.col("load_date") == F.lit(load_date)), "users", load_date),
-                "cards": silver_form(cards, "cards", load_date),
-            }
+        # Work on the kept rows in the job's own session (the batch belongs to
+        # the stream's session, which does not see views registered by the job).
+        users = _arrived(outer, batch, f"{root}/deliveries", batch_no)
+        dated = users.filter(F.col("load_date").isNotNull())
+        loads = sorted(r[0] for r in dated.select("load_date").distinct().collect())
+        first = dated.filter(F.col("batch") == batch_no).agg(F.min("load_date")).first()[0]
+        for i, load_date in enumerate(loads):
+            if first is None or load_date < first:
+                continue
+            previous = outer.read.parquet(snapshot(loads[i - 1])) if i else start.select(*DIMENSION_NAMES)
+            delivery = users.filter(F.col("load_date") == F.lit(load_date)).drop("batch")
+            views = {"users": silver_form(delivery, "users", load_date), "cards": silver_form(cards, "cards", load_date)}
             source = scd.distinct_source(ex.run_sql_extract(outer, ex.USERS_EXTRACT_SQL, views, load_date))
             clean, dups = scd.drop_duplicate_keys(source)
-            dups.withColumn("load_date", F.lit(load_date)).write.mode("overwrite").parquet(
-                f"{root}/left_out/batch={batch_no}"
-            )
-            previous = scd.apply_scd2(previous, clean, load_date)
-        previous.write.mode("overwrite").parquet(snapshot(batch_no))
+            dups.write.mode("overwrite").parquet(f"{root}/left_out/load_date={load_date}")
+            scd.apply_scd2(previous, clean, load_date).write.mode("overwrite").parquet(snapshot(load_date))
 
     _run(stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
-    spark = stream.sparkSession
-    done = sorted(
-        int(r[0]) for r in spark.read.parquet(snapshots).select("batch").distinct().collect()
-    ) if path_exists(spark, snapshots) else []
-    if not done:
+    if not path_exists(outer, f"{root}/deliveries"):
         return start.select(*DIMENSION_NAMES)
-    return spark.read.parquet(snapshot(done[-1]))
+    last = outer.read.schema(stream.schema).parquet(f"{root}/deliveries").agg(F.max("load_date")).first()[0]
+    return start.select(*DIMENSION_NAMES) if last is None else outer.read.parquet(snapshot(last))
