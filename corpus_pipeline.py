@@ -30,8 +30,18 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    return near_duplicates.keep_one_of_each(docs)
+    """Keeps one document of each group of near duplicates, and one row of those
+    with equal texts that share a doc_id or have none."""
+    kept, key = near_duplicates.keep_one_of_each(docs), F.xxhash64(F.coalesce("doc_id", F.lit(-1)), "text")
+    table = work_area(spark, "repeated_rows")
+    docs.groupBy(key.alias("_key")).count().where("count > 1").select("_key").write.parquet(table)
+    repeated = spark.read.parquet(table)
+    if repeated.isEmpty():
+        return kept
+    # Only repeated rows are moved; the texts of all others stay in place.
+    keyed = kept.withColumn("_key", key)
+    once = keyed.join(repeated, "_key", "left_semi").dropDuplicates(["doc_id", "text"])
+    return keyed.join(repeated, "_key", "left_anti").unionByName(once).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 sys.path.insert(0, str(Path(__file__).parent))
@@ -369,6 +370,15 @@ def test_empty_tables(spark):
         assert result.count() == 0
 
 
+def test_pipeline_keeps_repeated_rows_once(spark, scratch):
+    docs = table(spark, [prose(s, 60) for s in range(4)], repeat=False)
+    last = docs.where("doc_id = 3")
+    nameless = last.withColumn("doc_id", F.lit(None).cast("long")).withColumn("text", F.lit(prose(9, 60)))
+    rows = docs.unionByName(last).unionByName(nameless).unionByName(nameless)
+    kept = corpus_pipeline.drop_near_duplicates(spark, rows, scratch)
+    assert Counter(r["doc_id"] for r in kept.collect()) == Counter([0, 1, 2, 3, None])
+
+
 def test_pipeline_keeps_clean_documents(spark, scratch):
     item = prose(900, 45)
     texts = [prose(s, 200) for s in range(20)] + [prose(5, 200), f"{prose(77, 80)} {item}", "short", None]
