@@ -2,19 +2,20 @@
 
 The index keeps the Burrows-Wheeler transform of the indexed text in a wavelet
 matrix: one packed bit vector per bit of the alphabet.  Backward search extends
-many patterns at once, one word to the left per step.  Suffixes are sorted to
-``DEPTH`` words, which is exact for patterns shorter than that.
+many patterns at once, one word to the left per step.  Suffixes are sorted to a
+given depth, which is exact for patterns shorter than that.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
+#: Depth of the sort, at least.
 DEPTH = 64
 
 
-def _suffix_order(text: np.ndarray) -> np.ndarray:
-    """Suffixes in order of their first DEPTH symbols, by prefix doubling."""
+def _suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
+    """Suffixes in order of their first ``depth`` symbols, by prefix doubling."""
     n, rank, step = len(text), text.astype(np.int64), 1
     while True:
         key = rank * (int(rank.max()) + 2)
@@ -22,7 +23,7 @@ def _suffix_order(text: np.ndarray) -> np.ndarray:
         order = np.argsort(key, kind="stable")
         step *= 2
         fresh = np.concatenate([[0], np.cumsum(key[order][1:] != key[order][:-1])])
-        if step >= DEPTH or fresh[-1] == n - 1 or step >= n:
+        if step >= depth or fresh[-1] == n - 1 or step >= n:
             return order
         rank = np.empty(n, np.int64)
         rank[order] = fresh
@@ -48,13 +49,13 @@ class BitVector:
 class FmIndex:
     """Counts occurrences of word sequences in ``sequences`` (arrays of hashes)."""
 
-    def __init__(self, words: np.ndarray, lengths: np.ndarray) -> None:
+    def __init__(self, words: np.ndarray, lengths: np.ndarray, depth: int = DEPTH) -> None:
         self.alphabet, symbols = np.unique(words, return_inverse=True)
         # Symbol 0 ends every sequence, so no match runs into the next one.
         text = np.zeros(len(words) + len(lengths), np.int64)
         text[np.arange(len(words)) + np.repeat(np.arange(len(lengths)), lengths)] = symbols + 1
         self.first = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(self.alphabet) + 1))])
-        left = text[_suffix_order(text) - 1]
+        left = text[_suffix_order(text, depth) - 1]
         self.levels = []
         for bit in reversed(range(max(1, int(len(self.alphabet)).bit_length()))):
             bits = (left >> bit) & 1
@@ -98,12 +99,12 @@ def repeated_windows(words: np.ndarray, lengths: np.ndarray, twice: np.ndarray,
     """Marks each position of the concatenated sequences where a window of ``size``
     words starts that occurs at least twice; sequences marked ``twice`` count double."""
     owner = np.repeat(np.arange(len(lengths)), lengths)
-    again = twice[owner]
-    index = FmIndex(np.concatenate([words, words[again]]), np.concatenate([lengths, lengths[twice]]))
+    again, depth = twice[owner], max(DEPTH, 1 << size.bit_length())  # more than size
+    index = FmIndex(np.concatenate([words, words[again]]), np.concatenate([lengths, lengths[twice]]), depth)
     text = index.symbols(words)
     stop = np.cumsum(lengths)
     marks = np.zeros(len(words) + 1, np.int64)
-    start, end = stop - lengths, np.minimum(stop, stop - lengths + DEPTH - 1)
+    start, end = stop - lengths, np.minimum(stop, stop - lengths + depth - 1)
     wide = np.ones(len(lengths), bool)
     while len(start):
         # From the right end of each span towards its first undecided window.
@@ -114,7 +115,7 @@ def repeated_windows(words: np.ndarray, lengths: np.ndarray, twice: np.ndarray,
         # A missed window cannot start at or before the word that broke the match.
         # A missed wide span says nothing yet: its first window comes next.
         step = np.where(whole, end - size + 1, np.where(wide, start, reached))
-        width = np.where(whole & wide, DEPTH - 1, np.where(whole, np.minimum(2 * (end - start) - size + 1, DEPTH - 1), size))
+        width = np.where(whole & wide, depth - 1, np.where(whole, np.minimum(2 * (end - start) - size + 1, depth - 1), size))
         wide = width > size
         start, end = step, np.minimum(step + width, stop)
         wide &= end - start > size

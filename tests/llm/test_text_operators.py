@@ -386,3 +386,12 @@ def test_pipeline_keeps_clean_documents(spark, scratch):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     packed = corpus_pipeline.run(spark, scratch)
     assert {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} == set(range(20))
+
+
+@pytest.mark.parametrize("size", [63, 64, 100])
+def test_long_passages_are_removed(spark, size):
+    shared = prose(7, 150)
+    texts = [f"{prose(1, 20)} {shared}", f"{prose(2, 90)} {shared} {prose(3, 30)}", prose(4, 200), shared]
+    rule = repeated_passages.Passage(size=size)
+    found = repeated_passages.remove_repeated_passages(table(spark, texts, repeat=False), rule)
+    assert Counter(map(tuple, found.select("doc_id", "n_words", "text").collect())) == repeated_words(list(enumerate(texts)), size)
