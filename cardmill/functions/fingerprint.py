@@ -61,6 +61,11 @@ def with_fingerprint(df: DataFrame, columns: list[str], name: str = "fingerprint
     return texts.withColumn(name, F.md5(joined)).drop(*temp)
 
 
+def content(df: DataFrame) -> str:
+    """A text that changes when the rows do, in any order."""
+    return content_by_load(df.withColumn("load_date", F.lit(0)), [c for c in df.columns if c != "load_date"]).get(0, "")
+
+
 def content_by_load(df: DataFrame, columns: list[str]) -> dict:
     """load_date -> a text that changes when the rows of that load do, in any order."""
     half = F.conv(F.substring("_row", 1, 15), 16, 10).cast("decimal(38,0)")

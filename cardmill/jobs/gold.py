@@ -12,7 +12,7 @@ from cardmill.operators import extracts as ex
 from cardmill.plans import contracts as ct
 from cardmill.plans import gold
 from cardmill.plans.etl import run_etl
-from cardmill.plans.replay import replay_loads
+from cardmill.plans.replay import card_versions, replay_loads
 from cardmill.session import work_area
 from cardmill.sources.tables import read_table
 
@@ -80,6 +80,15 @@ def scd2_replay_loads(spark: SparkSession, base_dir: str, as_of: AsOf = None, ou
     return final
 
 
+def card_dimension_replay(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Versions of every card over all deliveries; the cards left out of a load
+    because it has several rows for them are listed below ``<out>/left_out``."""
+    root = out_dir or work_area(spark, "card_dimension")
+    versions, left_out = card_versions(read_table(spark, base_dir, "cards"))
+    left_out.write.mode("overwrite").parquet(f"{root}/left_out")
+    return versions
+
+
 def etl_end_to_end(spark: SparkSession, base_dir: str, as_of: AsOf = None, out_dir: str | None = None) -> DataFrame:
     """Requested lanes through bronze, silver and gold; rows per gold table."""
     root = out_dir or work_area(spark, "etl")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardmill.operators import analytics as an
 from cardmill.operators import quality as q
 from cardmill.session import work_area
-from cardmill.sources.storage import replace_partitions
+from cardmill.sources.storage import replace_all
 from cardmill.sources.tables import read_table
 
 
@@ -125,7 +125,7 @@ def quarantine_bad_transactions(spark: SparkSession, base_dir: str, out_dir: str
     out = out_dir or work_area(spark, "transactions_checked")
     checked = q.transaction_checks(_txns(spark, base_dir), read_table(spark, base_dir, "cards"))
     status = F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
-    replace_partitions(checked.withColumn("status", status), out, ["status"])
+    replace_all(checked.withColumn("status", status), out, ["status"])
     quarantine = spark.read.parquet(out).filter(F.col("status") == "quarantine")
     return quarantine.select("id", "reasons")
 

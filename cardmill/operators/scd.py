@@ -24,10 +24,13 @@ Type 1 (upsert) is a full outer join on the key, projected once.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardmill.functions.fingerprint import row_fingerprint
 from cardmill.operators.audit import as_of_column
@@ -35,7 +38,6 @@ from cardmill.schemas import (
     ACTIVE,
     AUDIT_USER,
     CARRY_TRACKED_COLUMNS,
-    DIMENSION_COLUMNS,
     DIMENSION_KEY,
     DIMENSION_NAMES,
     INACTIVE,
@@ -51,44 +53,65 @@ class DuplicateKeyError(ValueError):
         super().__init__(f"merge source has several distinct rows for keys: {', '.join(map(str, keys))}")
 
 
+#: In a specification, the day of the merge.
+MERGE_DAY = object()
+
+_VERSION = {"StartDate": MERGE_DAY, "EndDate": None, "ActiveStatus": ACTIVE}
+_CREATED = {"CreateDate": MERGE_DAY, "CreateUser": AUDIT_USER, "CreateProcess": None}
+_NOT_CREATED = dict.fromkeys(_CREATED)
+_UPDATED = {"UpdateDate": MERGE_DAY, "UpdateUser": AUDIT_USER, "UpdateProcess": None}
+_NOT_UPDATED = dict.fromkeys(_UPDATED)
+
+
 @dataclass(frozen=True)
 class ScdSpec:
-    """What the Type 2 merge compares and how it writes versions."""
+    """How a Type 2 merge matches, compares and writes the rows of a table.
 
-    key: str = DIMENSION_KEY
+    ``first``, ``changed`` and ``closed`` give the columns that the merge sets in a
+    key's first version, in the new version of a changed key and in a version that it
+    closes; all others keep their value.  ``MERGE_DAY`` stands for the merge's day.
+    """
+
+    keys: tuple[str, ...] = (DIMENSION_KEY,)
     tracked: tuple[str, ...] = tuple(TRACKED_COLUMNS)
+    first: Mapping[str, object] = field(default_factory=lambda: {**_VERSION, **_CREATED, **_NOT_UPDATED})
+    changed: Mapping[str, object] = field(default_factory=lambda: {**_VERSION, **_NOT_CREATED, **_UPDATED})
+    closed: Mapping[str, object] = field(default_factory=lambda: {"ActiveStatus": INACTIVE, "EndDate": MERGE_DAY})
+    status: str = "ActiveStatus"
+    active: str = ACTIVE
+    #: Whether active versions without a source row close.
     soft_delete: bool = False
-    # New versions of changed keys take CreateDate / CreateUser from the
-    # source (instead of leaving them null) ...
-    carry_create: bool = False
-    # ... and leave these columns null.
-    new_version_nulls: tuple[str, ...] = field(default_factory=tuple)
+
+    def is_active(self) -> Column:
+        return F.coalesce(F.col(self.status) == self.active, F.lit(False))
+
+    def has_key(self) -> Column:
+        return reduce(Column.__and__, (F.col(k).isNotNull() for k in self.keys))
 
 
 DEFAULT_SPEC = ScdSpec()
+#: New versions take CreateDate and CreateUser from the source and lose three columns.
 CARRY_SPEC = ScdSpec(
     tracked=tuple(CARRY_TRACKED_COLUMNS),
-    carry_create=True,
-    new_version_nulls=("UserName", "TotalCreditLimit", "BatchId"),
+    changed={
+        **_VERSION,
+        "CreateProcess": None,
+        **_UPDATED,
+        **dict.fromkeys(("UserName", "TotalCreditLimit", "BatchId")),
+    },
 )
 
-_TYPES = dict(DIMENSION_COLUMNS)
-
-
-def _null(name: str) -> Column:
-    return F.lit(None).cast(_TYPES[name])
-
 
 def distinct_source(source: DataFrame) -> DataFrame:
     """The source in dimension layout with exact repeated rows once."""
     return source.select(*DIMENSION_NAMES).distinct()
 
 
-def duplicate_keys(source: DataFrame, key: str = DIMENSION_KEY) -> DataFrame:
+def duplicate_keys(source: DataFrame, keys: Sequence[str] = (DIMENSION_KEY,)) -> DataFrame:
     """Keys with more than one distinct row in ``source`` (already distinct)."""
     return (
-        source.filter(F.col(key).isNotNull())
-        .groupBy(key)
+        source.dropna(subset=list(keys))
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("rows"))
         .filter(F.col("rows") > 1)
     )
@@ -96,33 +119,35 @@ def duplicate_keys(source: DataFrame, key: str = DIMENSION_KEY) -> DataFrame:
 
 def assert_unique_keys(source: DataFrame, key: str = DIMENSION_KEY) -> None:
     """Stop with an error naming every key that has several distinct rows."""
-    found = sorted(r[key] for r in duplicate_keys(source, key).select(key).collect())
+    found = sorted(r[key] for r in duplicate_keys(source, [key]).select(key).collect())
     if found:
         raise DuplicateKeyError(found)
 
 
-def drop_duplicate_keys(source: DataFrame, key: str = DIMENSION_KEY) -> tuple[DataFrame, DataFrame]:
+def drop_duplicate_keys(source: DataFrame, keys: Sequence[str] = (DIMENSION_KEY,)) -> tuple[DataFrame, DataFrame]:
     """(source without the ambiguous keys, the ambiguous keys)."""
-    dups = duplicate_keys(source, key)
-    return source.join(dups.select(key), key, "left_anti"), dups
+    dups = duplicate_keys(source, keys)
+    return source.join(dups.select(*keys), list(keys), "left_anti").select(*source.columns), dups
+
+
+def in_layout(source: DataFrame, layout: T.StructType) -> DataFrame:
+    """The columns of ``layout``; those that the source lacks are null."""
+    have = set(source.columns)
+    return source.select(*[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in layout])
 
 
 def _cogroup(target: DataFrame, source: DataFrame, spec: ScdSpec) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(co-grouped keyed rows, other target rows, null-key source rows)."""
-    key = F.col(spec.key)
-    matchable = (F.col("ActiveStatus") == ACTIVE) & key.isNotNull()
-    tgt = target.select(*DIMENSION_NAMES)
-    t_match = tgt.filter(matchable)
-    t_other = tgt.filter(~F.coalesce(matchable, F.lit(False)))
-    src = source.select(*DIMENSION_NAMES)
-    s_keyed = src.filter(key.isNotNull())
-    s_null = src.filter(key.isNull())
+    matchable = spec.is_active() & spec.has_key()
+    src = in_layout(source, target.schema)
+    t_match, t_other = target.filter(matchable), target.filter(~matchable)
+    s_keyed, s_null = src.filter(spec.has_key()), src.filter(~spec.has_key())
 
     tracked = list(spec.tracked)
     both = t_match.withColumns({"_side": F.lit("T"), "_fp": row_fingerprint(t_match, tracked)}).unionByName(
         s_keyed.withColumns({"_side": F.lit("S"), "_fp": row_fingerprint(s_keyed, tracked)})
     )
-    per_key = Window.partitionBy(spec.key)
+    per_key = Window.partitionBy(*spec.keys)
     is_t = F.col("_side") == "T"
     grouped = both.withColumns(
         {
@@ -133,35 +158,9 @@ def _cogroup(target: DataFrame, source: DataFrame, spec: ScdSpec) -> tuple[DataF
     return grouped, t_other, s_null
 
 
-def _first_version(day: Column) -> dict[str, Column]:
-    return {
-        "StartDate": day,
-        "EndDate": _null("EndDate"),
-        "ActiveStatus": F.lit(ACTIVE),
-        "CreateDate": day,
-        "CreateUser": F.lit(AUDIT_USER),
-        "CreateProcess": _null("CreateProcess"),
-        "UpdateDate": _null("UpdateDate"),
-        "UpdateUser": _null("UpdateUser"),
-        "UpdateProcess": _null("UpdateProcess"),
-    }
-
-
-def _new_version(day: Column, spec: ScdSpec) -> dict[str, Column]:
-    cols = {
-        "StartDate": day,
-        "EndDate": _null("EndDate"),
-        "ActiveStatus": F.lit(ACTIVE),
-        "CreateDate": F.col("CreateDate") if spec.carry_create else _null("CreateDate"),
-        "CreateUser": F.col("CreateUser") if spec.carry_create else _null("CreateUser"),
-        "CreateProcess": _null("CreateProcess"),
-        "UpdateDate": day,
-        "UpdateUser": F.lit(AUDIT_USER),
-        "UpdateProcess": _null("UpdateProcess"),
-    }
-    for name in spec.new_version_nulls:
-        cols[name] = _null(name)
-    return cols
+def set_columns(row: DataFrame, values: Mapping[str, object], day: Column) -> dict[str, Column]:
+    """The columns a specification sets, in the types of ``row``."""
+    return {n: (day if v is MERGE_DAY else F.lit(v)).cast(row.schema[n].dataType) for n, v in values.items()}
 
 
 def apply_scd2(
@@ -170,15 +169,15 @@ def apply_scd2(
     as_of: dt.date | str | None = None,
     spec: ScdSpec = DEFAULT_SPEC,
 ) -> DataFrame:
-    """The whole dimension after merging ``source`` (distinct, unique keys).
+    """The whole table after merging ``source`` (distinct, unique keys).
 
-    Changed active versions close (ActiveStatus 'D', EndDate = as_of); each
-    changed key gets one new version, each unmatched source row a first
-    version; unchanged and target-only keys stay.  With ``spec.soft_delete``
-    active versions whose key is null or absent from the source close too.
-    Applying the same source again changes nothing.
+    Changed active versions close; each changed key gets one new version, each
+    unmatched source row a first version; unchanged and target-only keys stay.
+    With ``spec.soft_delete`` active versions whose key is null or absent from the
+    source close too.  Applying the same source again changes nothing.  Given the
+    active versions alone, the result is these and the versions that close now.
     """
-    day = as_of_column(as_of)
+    day, columns = as_of_column(as_of), target.columns
     grouped, t_other, s_null = _cogroup(target, source, spec)
     is_t = F.col("_side") == "T"
     closes = is_t & F.col("_src_fp").isNotNull() & (F.col("_fp") != F.col("_src_fp"))
@@ -186,36 +185,60 @@ def apply_scd2(
         closes = closes | (is_t & F.col("_src_fp").isNull())
     first = ~is_t & (F.col("_n_target") == 0)
     new = ~is_t & (F.col("_n_target") > 0) & (F.col("_n_diff") > 0)
-
-    first_cols = _first_version(day)
-    new_cols = _new_version(day, spec)
+    firsts, changes, closed = (set_columns(target, values, day) for values in (spec.first, spec.changed, spec.closed))
 
     def pick(name: str) -> Column:
-        base = F.col(name)
-        if name == "ActiveStatus":
-            target_value = F.when(closes, F.lit(INACTIVE)).otherwise(base)
-        elif name == "EndDate":
-            target_value = F.when(closes, day).otherwise(base)
-        else:
-            target_value = base
-        value = F.when(is_t, target_value)
-        value = value.when(first, first_cols.get(name, base))
-        value = value.otherwise(new_cols.get(name, base))
-        return value.cast(_TYPES[name]).alias(name)
-
-    merged = grouped.filter(is_t | first | new).select(*[pick(n) for n in DIMENSION_NAMES])
-
-    other = t_other
+        value = F.col(name)
+        for applies, values in ((closes, closed), (first, firsts), (new, changes)):
+            if name in values:
+                value = F.when(applies, values[name]).otherwise(value)
+        return value.alias(name)
+
+    merged = grouped.filter(is_t | first | new).select(*[pick(n) for n in columns])
     if spec.soft_delete:
-        closing = (F.col("ActiveStatus") == ACTIVE) & F.col(spec.key).isNull()
-        other = t_other.withColumns(
-            {
-                "ActiveStatus": F.when(closing, F.lit(INACTIVE)).otherwise(F.col("ActiveStatus")),
-                "EndDate": F.when(closing, day).otherwise(F.col("EndDate")),
-            }
-        ).select(*DIMENSION_NAMES)
-    firsts_null_key = s_null.withColumns(first_cols).select(*DIMENSION_NAMES)
-    return merged.unionByName(other).unionByName(firsts_null_key)
+        closing = spec.is_active() & ~spec.has_key()
+        t_other = t_other.withColumns({n: F.when(closing, v).otherwise(F.col(n)) for n, v in closed.items()})
+    return merged.unionByName(t_other).unionByName(s_null.withColumns(firsts))
+
+
+def split_ambiguous(rows: DataFrame, load: str, spec: ScdSpec = DEFAULT_SPEC) -> tuple[DataFrame, DataFrame]:
+    """(distinct rows of keys that have one in their load, the other keys per load)."""
+    per_load = Window.partitionBy(load, *spec.keys)
+    counted = rows.distinct().withColumn("_rows", F.count("*").over(per_load))
+    ambiguous = spec.has_key() & (F.col("_rows") > 1)
+    left_out = counted.filter(ambiguous).groupBy(load, *spec.keys).agg(F.first("_rows").alias("rows"))
+    return counted.filter(~ambiguous).drop("_rows"), left_out
+
+
+def build_versions(rows: DataFrame, load: str, layout: T.StructType, spec: ScdSpec = DEFAULT_SPEC) -> DataFrame:
+    """The table that merging every load of ``rows`` in order would give, from nothing.
+
+    Each load (a date in column ``load``) holds distinct rows with unique keys.  Since
+    only rows that differ from the key's last one start a version, one pass over the
+    keys finds all of them, where a merge per load would shuffle the table each time.
+    ``spec.soft_delete`` is not covered.
+    """
+    plain = in_layout(rows, layout).columns
+    source = rows.select(*[c for c in plain if c in rows.columns], F.col(load).alias("_load"))
+    in_order = Window.partitionBy(*spec.keys).orderBy("_load")
+    keyed = source.filter(spec.has_key()).withColumn("_fp", row_fingerprint(source, list(spec.tracked)))
+    keyed = keyed.withColumn("_before", F.lag("_fp").over(in_order)).filter("_before is null or _fp != _before")
+    found = keyed.withColumn("_closes", F.lead("_load").over(in_order)).drop("_fp")
+    lone = source.filter(~spec.has_key()).withColumns({"_before": F.lit(None).cast("string"), "_closes": F.lit(None).cast("date")})
+    found = found.unionByName(lone)
+    typed = in_layout(found, T.StructType([*layout, *(found.schema[c] for c in ("_load", "_before", "_closes"))]))
+    is_first, closes = F.col("_before").isNull(), F.col("_closes").isNotNull()
+    firsts, changes = (set_columns(typed, values, F.col("_load")) for values in (spec.first, spec.changed))
+    closed = set_columns(typed, spec.closed, F.col("_closes"))
+
+    def pick(name: str) -> Column:
+        value = F.col(name)
+        for applies, values in ((is_first, firsts), (~is_first, changes), (closes, closed)):
+            if name in values:
+                value = F.when(applies, values[name]).otherwise(value)
+        return value.alias(name)
+
+    return typed.select(*[pick(f.name) for f in layout])
 
 
 def classify_changes(target: DataFrame, source: DataFrame, spec: ScdSpec = DEFAULT_SPEC) -> DataFrame:
@@ -227,8 +250,8 @@ def classify_changes(target: DataFrame, source: DataFrame, spec: ScdSpec = DEFAU
         .when(F.col("_n_diff") > 0, F.lit("update"))
         .otherwise(F.lit("unchanged"))
     )
-    keyed = grouped.filter(F.col("_side") == "S").select(spec.key, action.alias("action"))
-    return keyed.unionByName(s_null.select(spec.key, F.lit("insert").alias("action")))
+    keyed = grouped.filter(F.col("_side") == "S").select(*spec.keys, action.alias("action"))
+    return keyed.unionByName(s_null.select(*spec.keys, F.lit("insert").alias("action")))
 
 
 def set_active_flag(dimension: DataFrame) -> DataFrame:
@@ -318,14 +341,14 @@ SELECT UserId, CASE WHEN NOT {matched} THEN 'insert' WHEN {changed} THEN 'update
         "StartDate": "current_date",
         "EndDate": "CAST(NULL AS DATE)",
         "ActiveStatus": "'A'",
-        "CreateDate": "s.CreateDate" if spec.carry_create else "CAST(NULL AS DATE)",
-        "CreateUser": "s.CreateUser" if spec.carry_create else "CAST(NULL AS VARCHAR)",
+        "CreateDate": "s.CreateDate" if "CreateDate" not in spec.changed else "CAST(NULL AS DATE)",
+        "CreateUser": "s.CreateUser" if "CreateUser" not in spec.changed else "CAST(NULL AS VARCHAR)",
         "CreateProcess": "CAST(NULL AS VARCHAR)",
         "UpdateDate": "current_date",
         "UpdateUser": "'cpprod'",
         "UpdateProcess": "CAST(NULL AS VARCHAR)",
     }
-    for n in spec.new_version_nulls:
+    for n in set(spec.changed) - set(new_values):
         new_values[n] = f"CAST(NULL AS {'DOUBLE' if n == 'TotalCreditLimit' else 'VARCHAR'})"
     first_values = {
         "StartDate": "current_date",

@@ -166,6 +166,20 @@ CARRY_TRACKED_COLUMNS = [
     "NumOfCards",
 ]
 
+# The versioned card dimension: keys, tracked columns and audit columns.
+CARD_DIMENSION_KEYS = ["client_code", "id"]
+CARD_DIMENSION_COLUMNS = [
+    ("client_code", "string"),
+    *CARDS_COLUMNS,
+    ("StartDate", "date"),
+    ("EndDate", "date"),
+    ("ActiveStatus", "string"),
+    ("CreateDate", "date"),
+    ("CreateUser", "string"),
+    ("UpdateDate", "date"),
+    ("UpdateUser", "string"),
+]
+
 # Gold card extract columns (22) and transaction extract columns (23).
 CARD_EXTRACT_NAMES = [
     "UserId", "UserName", "CardId", "CardNumber", "CardType", "CardBrand", "ExpireeDate",
