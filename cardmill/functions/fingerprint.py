@@ -66,12 +66,16 @@ def content(df: DataFrame) -> str:
     return content_by_load(df.withColumn("load_date", F.lit(0)), [c for c in df.columns if c != "load_date"]).get(0, "")
 
 
+def contents(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """``keys`` and ``content``, a text that changes when the rows of the keys do, in any order."""
+    half = F.conv(F.substring("_row", 1, 15), 16, 10).cast("decimal(38,0)")
+    rows = with_fingerprint(df.select(*keys, *(c for c in columns if c not in keys)), columns, "_row", null_safe=True)
+    return rows.groupBy(*keys).agg(F.concat_ws(":", F.count("*"), F.sum(half)).alias("content"))
+
+
 def content_by_load(df: DataFrame, columns: list[str]) -> dict:
     """load_date -> a text that changes when the rows of that load do, in any order."""
-    half = F.conv(F.substring("_row", 1, 15), 16, 10).cast("decimal(38,0)")
-    rows = with_fingerprint(df.select("load_date", *columns), columns, "_row", null_safe=True)
-    found = rows.groupBy("load_date").agg(F.count("*").alias("n"), F.sum(half).alias("total"))
-    return {r["load_date"]: f"{r['n']}:{r['total']}" for r in found.collect()}
+    return {r["load_date"]: r["content"] for r in contents(df, ["load_date"], columns).collect()}
 
 
 def chained(before: str, *parts: object) -> str:

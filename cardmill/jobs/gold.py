@@ -11,8 +11,10 @@ from cardmill.jobs.extracts import silver_datasets
 from cardmill.operators import extracts as ex
 from cardmill.plans import contracts as ct
 from cardmill.plans import gold
+from cardmill.plans.client_gold import build_client_tables
 from cardmill.plans.etl import run_etl
 from cardmill.plans.replay import card_versions, replay_loads
+from cardmill.schemas import DATASET_TABLES
 from cardmill.session import work_area
 from cardmill.sources.tables import read_table
 
@@ -80,6 +82,12 @@ def scd2_replay_loads(spark: SparkSession, base_dir: str, as_of: AsOf = None, ou
     return final
 
 
+def client_gold_tables(spark: SparkSession, base_dir: str, as_of: AsOf = None, out_dir: str | None = None) -> DataFrame:
+    """Every client's own six gold tables, built from all its deliveries; rows per table."""
+    deliveries = {name: read_table(spark, base_dir, name) for name in DATASET_TABLES.values()}
+    return build_client_tables(spark, deliveries, out_dir or work_area(spark, "client_gold"), as_of)
+
+
 def card_dimension_replay(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Versions of every card over all deliveries; the cards left out of a load
     because it has several rows for them are listed below ``<out>/left_out``."""
