@@ -11,13 +11,15 @@ Each published load is noted below ``finished``, with the tables it wrote and a
 digest of the silver rows of this and all earlier loads.  A restart continues
 after the last load whose digest still holds: when a tenant delivers late for an
 earlier date, that load and all later ones are published again, each replacing
-its own rows.
+its own rows, also where a tenant's new delivery has none.  A load without rows of a
+dataset is published with what it has, and a warning names the dataset.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,8 @@ from cardmill.schemas import DECLARED_COLUMNS
 from cardmill.sources.landing import LANE_KEY
 from cardmill.sources.storage import is_complete, path_exists
 
+log = logging.getLogger(__name__)
+
 NOTE = "table string, mode string, path string, schema string, state string"
 
 
@@ -68,15 +72,13 @@ def run_etl(
                 if mode == "scd2":
                     dimension = gold.read_written(spark, where)
             continue
-        views = {}
-        for dataset in DECLARED_COLUMNS:
-            path = f"{root}/silver/{dataset}"
-            if path_exists(spark, path):
-                views[dataset] = read_silver(spark, f"{root}/silver", dataset).filter(
-                    F.col("load_date") == F.lit(load_date)
-                )
-        if set(views) != set(DECLARED_COLUMNS):
-            continue
+        missing = [dataset for dataset in DECLARED_COLUMNS if load_date not in contents.get(dataset, {})]
+        if missing:
+            log.warning("load %s has no rows of %s; what depends on them stays empty", load_date, ", ".join(missing))
+        views = {
+            dataset: read_silver(spark, f"{root}/silver", dataset).filter(F.col("load_date") == F.lit(load_date))
+            for dataset in DECLARED_COLUMNS
+        }
         if noted:  # no longer finished, should this run stop before the load is published
             spark.createDataFrame([], NOTE).write.mode("overwrite").parquet(note)
         paths = gold.run_extracts(spark, views, f"{root}/extracts_by_load/load_date={load_date}", as_of)
@@ -89,6 +91,7 @@ def run_etl(
             skip_duplicate_keys=True,
             keep_other_tenants=True,
             replace_load=load_date,
+            tenants=loaded.filter(F.col("load_date") == F.lit(load_date)).select("client_code").distinct(),
         )
         for table, mode, where in written:
             latest[table] = (table, mode, where)

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from cardmill.operators import extracts as ex
 from cardmill.operators import scd
-from cardmill.sources.storage import append_partitions, publish_table, replace_all, replace_partitions
+from cardmill.sources.storage import append_partitions, clear_partitions, publish_table, replace_all, replace_partitions
 
 log = logging.getLogger(__name__)
 
@@ -140,14 +140,16 @@ def publish_extracts(
     skip_duplicate_keys: bool = False,
     keep_other_tenants: bool = False,
     replace_load: dt.date | None = None,
+    tenants: DataFrame | None = None,
 ) -> list[tuple[str, str, Written]]:
     """Route each written extract to its gold table.
 
     With ``replace_load``, the rows appended to a tenant's table lie below a
     folder of that load, so that publishing the load again replaces them.
-    ``dimension`` is the current user dimension; the users extract (after
-    ``users_filter``) is merged into it and the new snapshot published as
-    ``users_filter``) is merged into it  Returns (table, mode, where) per table written.
+    ``tenants`` (client_code) are those whose rows are replaced; without it, those that
+    have rows now.  ``dimension`` is the current user dimension; the users extract
+    (after ``users_filter``) is merged into it, and the result published as the new
+    snapshot.  Returns (table, mode, where) per table written.
     """
     written = []
     for name, extract_written in paths.items():
@@ -163,6 +165,11 @@ def publish_extracts(
                 replace_partitions(dated, target, ["client_code", "load_date"])
             else:
                 append_partitions(extract_rows, target, ["client_code"])
+            if tenants is not None:
+                keys = ["client_code"] if mode == "overwrite" else ["client_code", "load_date"]
+                there = spark.read.schema("client_code string, load_date date").parquet(target)
+                emptied = tenants.join(extract_rows.select("client_code"), "client_code", "left_anti")
+                clear_partitions(there, emptied.withColumn("load_date", F.lit(replace_load)).select(*keys), keys)
             written.append((table, mode, Written(target, extract_rows.schema)))
         elif name.startswith("users_"):
             table, mode = DIMENSION_ROUTE

@@ -72,6 +72,17 @@ def replace_all(df: DataFrame, path: str, partition_by: list[str]) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
 
 
+def clear_partitions(there: DataFrame, emptied: DataFrame, keys: list[str]) -> None:
+    """Replace the partitions of ``there`` (rows read from a partitioned table) whose
+    ``keys`` are in ``emptied`` by files without rows."""
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("_folder")
+    stale = there.select(*keys, folder).join(emptied, keys, "left_semi").select("_folder").distinct().collect()
+    spark = there.sparkSession
+    for (path,) in stale:
+        columns = spark.read.parquet(path).schema
+        spark.createDataFrame([], columns).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+
+
 def append_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Append ``df`` to ``path``; a wider frame adds its new columns."""
     df.write.mode("append").partitionBy(*partition_by).parquet(path)
