@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardmill.jobs.extracts import silver_datasets
 from cardmill.operators import analytics as an
+from cardmill.operators import fraud
 from cardmill.operators import quality as q
+from cardmill.operators.sharing import masked_transactions
 from cardmill.session import work_area
 from cardmill.sources.storage import replace_all
 from cardmill.sources.tables import read_table
 
+#: Session setting that holds the secret of shared tokens.
+SHARE_SECRET = "spark.cardmill.share.secret"
 
 def _txns(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "card_txns")
@@ -148,3 +155,29 @@ def keep_latest_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_key_guard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users delivered twice with different values in one load."""
     return q.duplicate_key_guard(read_table(spark, base_dir, "cardholders"))
+
+
+def spend_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly spend per tenant as known after each load."""
+    return q.spend_restatements(_txns(spark, base_dir))
+
+
+def card_velocity_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Uses and spend of each transaction's card in the hour and the day before."""
+    return fraud.card_velocity_features(_txns(spark, base_dir))
+
+
+def linked_user_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of users who hold or use the same cards."""
+    return fraud.linked_user_groups(_txns(spark, base_dir), read_table(spark, base_dir, "cards"))
+
+
+def masked_transactions_share(spark: SparkSession, base_dir: str, secret: bytes | None = None) -> DataFrame:
+    """Debit and credit transactions with tokens for cards and users.  Without
+    ``secret``, the session makes one up and keeps it, so its tokens agree."""
+    if secret is None:
+        kept = spark.conf.get(SHARE_SECRET, None) or secrets.token_hex(32)
+        spark.conf.set(SHARE_SECRET, kept)
+        secret = kept.encode()
+    datasets = silver_datasets(spark, base_dir)
+    return masked_transactions(datasets["transactions"], datasets["cards"], datasets["users"], secret)

@@ -13,11 +13,11 @@ large share of the rows) never lands whole in one task:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.functions.money import money_value
-from cardmill.functions.text import day_of
+from cardmill.functions.text import day_of, month_of
 from cardmill.operators.analytics import AMOUNT_VALUE_DUCKDB
 from cardmill.operators.extracts import credit_limit_by_client
 
@@ -165,6 +165,35 @@ JOIN (SELECT id, min(load_date) AS ld FROM card_txns GROUP BY id) f ON t.id = f.
 """
 
 
+def spend_restatements(txns: DataFrame) -> DataFrame:
+    """Each tenant's monthly spend as known after every load that brought rows for the
+    month, next to what that load added."""
+    keys, value = ["client_code", "month", "load_date"], money_value("amount").try_cast("decimal(28,6)")
+    rows = dedupe_transactions(txns).withColumn("month", month_of("date"))
+    added = rows.groupBy(*keys).agg(F.count("*").alias("new_rows"), F.sum(value).alias("_new"))
+    so_far = Window.partitionBy(*keys[:2]).orderBy("load_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    money = lambda total: F.round(total.cast("double"), 2)
+    return added.select(
+        *keys,
+        "new_rows",
+        money(F.col("_new")).alias("new_spend"),
+        F.sum("new_rows").over(so_far).alias("known_rows"),
+        money(F.sum("_new").over(so_far)).alias("known_spend"),
+    )
+
+
+SPEND_RESTATEMENTS_DUCKDB_SQL = f"""
+WITH r AS (SELECT client_code, substr(date, 1, 7) AS month, load_date, CAST({AMOUNT_VALUE_DUCKDB} AS DECIMAL(28, 6)) AS v
+           FROM ({DEDUPE_TRANSACTIONS_DUCKDB_SQL})),
+loads AS (SELECT DISTINCT client_code, month, load_date FROM r)
+SELECT l.client_code, l.month, l.load_date,
+       count(*) FILTER (r.load_date = l.load_date) AS new_rows, round(CAST(sum(v) FILTER (r.load_date = l.load_date) AS DOUBLE), 2) AS new_spend,
+       count(*) AS known_rows, round(CAST(sum(v) AS DOUBLE), 2) AS known_spend
+FROM loads l JOIN r ON r.client_code = l.client_code AND r.month = l.month AND r.load_date <= l.load_date
+GROUP BY ALL
+"""
+
+
 def transaction_checks(txns: DataFrame, cards: DataFrame) -> DataFrame:
     """Every transaction row with the sorted names of the checks it fails."""
     known = cards.select(F.col("id").alias("_known")).distinct()
