@@ -3,8 +3,8 @@
 Each document is measured once (words, symbols, repeated lines, repeated
 three-word windows) and checked against a few rules.  Failures are counted per
 host, each host's failure rate is shrunk towards the rate of all hosts with a
-beta prior fitted to the hosts themselves, and hosts whose shrunk rate is high
-are *distrusted*.  A document is dropped if it fails a basic rule, or if it
+beta prior fitted to the hosts themselves, and hosts whose shrunk rate is high, or
+still far above what that prior expects, are *distrusted*.  A document is dropped if it fails a basic rule, or if it
 fails any rule and its host is distrusted.  A document that passes every rule
 stays, whatever its host.
 
@@ -38,7 +38,10 @@ class Rules:
     max_symbols: int = 10
     max_dup_lines: int = 30
     mean_word_chars: tuple[int, int] = (2, 15)
+    #: A host is distrusted if more than this share of its documents fails, or if its
+    #: share lies this many standard deviations of all hosts' shares above their mean.
     distrust_rate: float = 0.5
+    distrust_above: float = 2.0
 
 
 def _repeated_words(df: DataFrame) -> DataFrame:
@@ -101,8 +104,9 @@ def failures(rules: Rules) -> tuple[Column, Column]:
     return base, base | more
 
 
-def host_rates(judged: DataFrame) -> DataFrame:
-    """Failure rate per host, shrunk with a beta prior fitted by moments.
+def host_rates(judged: DataFrame, rules: Rules) -> DataFrame:
+    """Failure rate per host, shrunk with a beta prior fitted by moments, and whether
+    the host is distrusted.
 
     The prior's mean is the mean rate of all hosts; its weight follows from how
     much more the hosts' rates differ than chance alone explains.  It is two
@@ -119,7 +123,9 @@ def host_rates(judged: DataFrame) -> DataFrame:
     spread = mean * (1 - mean)
     excess = max((fit["var"] or 0.0) - spread * (fit["inv"] or 0.0), spread * 1e-3)
     weight = max(spread / excess - 1, 1e-3)
-    return hosts.withColumn("rate", (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight))
+    limit = min(rules.distrust_rate, mean + rules.distrust_above * (spread / (weight + 1)) ** 0.5)
+    shrunk = (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight)
+    return hosts.withColumns({"rate": shrunk, "distrusted": shrunk > limit})
 
 
 def judge(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
@@ -134,7 +140,7 @@ def judge(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> Data
     # A host can hold a large share of all documents: spread each over several join keys.
     judged = judged.withColumn("_part", F.pmod("_text", F.lit(HOST_PARTS)))
     parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)).cast("array<bigint>")).alias("_part")
-    bad = host_rates(judged).where(F.col("rate") > rules.distrust_rate).select("_host", parts, F.lit(True).alias("_bad"))
+    bad = host_rates(judged, rules).where("distrusted").select("_host", parts, F.lit(True).alias("_bad"))
     distrusted = F.coalesce(F.col("_bad"), F.lit(False))
     return judged.join(bad, ["_host", "_part"], "left").select(
         "doc_id",

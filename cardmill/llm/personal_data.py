@@ -1,12 +1,12 @@
 r"""Personal data in texts: e-mail and IP addresses, card, phone, bank account
-and social security numbers.
+and social security numbers, and secrets such as access tokens.
 
 Regular expressions propose spans.  Validators confirm them: address parts and
 digit counts, the Luhn sum of card numbers, the mod-97 remainder of bank
 accounts.  Each confirmed span has a score, raised by telling words nearby and
 lowered by misleading ones.  Kinds with a validated form of their own stay
-whatever their score; a social security number, which has no checksum, is kept
-only if its surroundings support it.
+whatever their score; social security numbers and secrets, which have no checksum,
+are kept only if their surroundings support them.
 
 The patterns never look at a character run twice (possessive repeats, matches
 begin where a run begins), so long runs of digits or letters cost linear time.
@@ -178,6 +178,15 @@ KINDS = [
         r"\bssn\b|social|security",
         always=False,
     ),
+    Kind(
+        "secret",
+        "",
+        r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+",
+        lambda v: v.rlike("[0-9][^0-9]*+[0-9][^0-9]*+[0-9]") & v.rlike("[A-Za-z]"),
+        0.4,
+        r"token|secret|passw|credential|bearer|api.?key|access.?key|private.?key",
+        always=False,
+    ),
 ]
 MISLEADING = r"\b(?:version|isbn|order|invoice|serial|part)\b"
 MIN_SCORE = 0.6
@@ -268,8 +277,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per document the number of spans of the four basic kinds, a digest of
-    them and the list of all spans, as ``kind:start:end``."""
+    """Per document the number of spans of the four basic kinds, a digest of them, the
+    list of all spans, as ``kind:start:end``, and their number."""
     found = find_personal_data(read_table(spark, base_dir, "documents"))
     listed = lambda spans: F.array_join(
         F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
@@ -277,5 +286,9 @@ def personal_data_report(spark: SparkSession, base_dir: str) -> DataFrame:
     count = lambda i: F.size(F.filter("spans", lambda s: s["rank"] == i)).cast("long").alias(f"n_{KINDS[i].name}")
     base = F.filter("spans", lambda s: s["rank"] < 4)
     return found.select(
-        "doc_id", *map(count, range(4)), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+        "doc_id",
+        *map(count, range(4)),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )

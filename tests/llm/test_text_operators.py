@@ -209,6 +209,16 @@ def test_quality_counts_and_hosts(spark, docs, rows):
     assert not judged[10] and judged[110] and judged[101]
 
 
+def test_hosts_that_fail_more_than_others_are_distrusted(spark, docs):
+    """Thirty hosts fail one rule now and then, one does so for every third document."""
+    signs = prose(3, 60) + " ###### $$$$$$"
+    fails = lambda host, i: i % 3 == 0 if host == 7 else i % 20 == host % 20
+    rows = [(100 * h + i, signs if fails(h, i) else prose(i, 60), None, f"host{h}", 0, "", 0, "") for h in range(31) for i in range(60)]
+    judged = host_quality.judge(spark.createDataFrame(rows, docs.schema)).collect()
+    assert {r["doc_id"] // 100 for r in judged if r["host_distrusted"]} == {7}
+    assert {r["doc_id"] for r in judged if not r["kept"]} == {700 + i for i in range(0, 60, 3)}
+
+
 # Personal data
 
 PRIVATE = [  # made up: none of these belongs to anyone
@@ -242,6 +252,14 @@ def test_personal_data_matches_plain_patterns(spark):
     assert [(s["start"], s["end"]) for s in accounts] == [(5, 32)]
 
 
+def test_secrets_need_a_telling_word(spark):
+    digits = hashlib.sha1(b"made up").hexdigest()
+    texts = [f'token = "{digits}"', f"x API_KEY:{digits[:24]}###", f"commit {digits}", f"token {'a' * 40}", f"password {digits[:12]}", f"secret-{digits}"]
+    found = personal_data.find_personal_data(table(spark, texts, repeat=False)).collect()
+    spans = {r["doc_id"]: [texts[r["doc_id"]][s["start"] : s["end"]] for s in r["spans"] if s["kind"] == "secret"] for r in found}
+    assert spans == {0: [digits], 1: [digits[:24]], 2: [], 3: [], 4: [], 5: []}
+
+
 ACCOUNTS = [  # made up or from public examples: (text, accounts in it)
     ("DE89 3704 0044 0532 0130 00 Please pay", ["DE89 3704 0044 0532 0130 00"]),
     ("DE89 3704 0044 0532 0130 00 500 EUR", ["DE89 3704 0044 0532 0130 00"]),
