@@ -40,6 +40,8 @@ BREAKS = BLANK | np.isin(np.arange(256), [b for b in range(33, 127) if not chr(b
 ITEMS_AT_ONCE = 5_000
 #: Terms in one of the blocks in which sums over tasks travel.
 TERMS = 256
+#: Tasks whose sums are added up first, before the sums of such groups.
+TASKS = 1024
 
 
 @dataclass(frozen=True)
@@ -100,11 +102,14 @@ def _stretches(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray
 def _sums(terms: np.ndarray, stretch: np.ndarray, vectors: np.ndarray, n: int) -> np.ndarray:
     """The sum of the vectors of each stretch's terms."""
     out = np.zeros((n, vectors.shape[1]), np.float32)
-    known = terms >= 0
-    terms, stretch = terms[known], stretch[known]
-    if len(terms):
-        begin = np.flatnonzero(np.diff(stretch, prepend=-1))
-        out[stretch[begin]] = np.add.reduceat(vectors[terms], begin, axis=0)
+    begin = np.searchsorted(stretch, np.arange(n))
+    place = np.arange(len(terms)) - begin[stretch]
+    # Term by term for all stretches; a last vector of zeros stands for words without one.
+    table = np.full((int(place.max(initial=-1)) + 1, n), len(vectors))
+    table[place, stretch] = np.where(terms < 0, len(vectors), terms)
+    padded = np.concatenate([vectors, np.zeros((1, vectors.shape[1]), vectors.dtype)])
+    for column in table:
+        out += padded[column]
     return out
 
 
@@ -122,7 +127,9 @@ def _added_up(rows: DataFrame, work: Callable[[Batches], np.ndarray], shape: tup
         return pa.table({"block": group.column("block")[:1], "part": pa.array([total.tobytes()], pa.binary())})
 
     schema, out = "block int, part binary", np.zeros(shape)
-    for block, part in rows.mapInArrow(emit, schema).groupBy("block").applyInArrow(add, schema).collect():
+    parts = rows.mapInArrow(emit, schema).withColumn("tasks", F.floor(F.spark_partition_id() / TASKS))
+    sums = parts.groupBy("block", "tasks").applyInArrow(add, schema).groupBy("block").applyInArrow(add, schema)
+    for block, part in sums.collect():
         out[block * TERMS : (block + 1) * TERMS] = np.frombuffer(part, np.float64).reshape(-1, shape[1])
     return out
 
@@ -139,10 +146,19 @@ def term_vectors(texts: DataFrame, n_terms: int, rule: Search) -> np.ndarray:
             seed = doc + mix(number.astype(np.uint64))
             known = terms >= 0
             terms, stretch = terms[known], stretch[known]
-            for k in range(rule.rank):  # a random row of +1 and -1 for each passage
-                signs = mix(seed + np.uint64(k // 64)) if k % 64 == 0 else signs
-                sign = ((signs >> np.uint64(k % 64)) & np.uint64(1)).astype(np.float64) * 2 - 1
-                out[:, k] += np.bincount(terms, sign[stretch], n_terms)
+            # A random row of +1 and -1 for each passage.  As many sums as fit are taken at
+            # once, as the digits of whole numbers to a base that no sum can exceed.
+            base = 2.0 ** (int(np.bincount(terms, minlength=1).max()).bit_length() + 1)
+            signs = [mix(seed + np.uint64(i)) for i in range(-(-rule.rank // 64))]
+            per_number = max(1, int(52 // np.log2(base)))
+            for k in range(0, rule.rank, per_number):
+                digits = range(k, min(k + per_number, rule.rank))
+                bits = [((signs[d // 64] >> np.uint64(d % 64)) & np.uint64(1)).astype(np.float64) * 2 - 1 for d in digits]
+                total = np.bincount(terms, sum(b * base**i for i, b in enumerate(bits))[stretch], n_terms)
+                for d in digits:
+                    rest = np.rint(total / base)
+                    out[:, d] += total - rest * base
+                    total = rest
             out[:, -2] += np.bincount(np.unique(stretch * n_terms + terms) % n_terms, minlength=n_terms)
             out[0, -1] += first[-1]
         return out
@@ -190,6 +206,11 @@ def _finder(items: list[Item], vectors: np.ndarray, rule: Search) -> Callable[[B
         groups.setdefault(-(-len(item.terms) // rule.step) + 1, []).append(item)
     unit = lambda m: m / np.maximum(np.linalg.norm(m, axis=1, keepdims=True), 1e-12)
     wanted = {w: unit(np.stack([vectors[i.terms].sum(axis=0) for i in group])) for w, group in groups.items()}
+    # Which terms each item has; the last column is for words that no item has.
+    has = {w: np.zeros((len(group), len(vectors) + 1), bool) for w, group in groups.items()}
+    for w, group in groups.items():
+        for row, item in zip(has[w], group):
+            row[item.terms] = True
 
     def run(batches: Batches) -> Batches:
         for batch in pieces(batches, "terms"):
@@ -197,12 +218,25 @@ def _finder(items: list[Item], vectors: np.ndarray, rule: Search) -> Callable[[B
             n = int(first[-1])
             begins = np.searchsorted(stretch, np.arange(n + 1))
             doc = np.repeat(np.arange(batch.num_rows), np.diff(first))
-            total = np.concatenate([np.zeros((1, vectors.shape[1])), np.cumsum(_sums(terms, stretch, vectors, n), axis=0, dtype=np.float64)])
+            sums = np.concatenate([_sums(terms, stretch, vectors, n), np.zeros((1, vectors.shape[1]), np.float32)])
+            window, reached = np.zeros((n, vectors.shape[1]), np.float32), 0
             best: dict[tuple[int, int], tuple] = {}
-            for width, group in groups.items():
-                end = np.minimum(np.arange(n) + width, first[1:][doc])
-                cosines = unit((total[end] - total[:-1]).astype(np.float32)) @ wanted[width].T
-                for w, i in zip(*(a.tolist() for a in np.nonzero(cosines >= rule.cosine))):
+            for width, group in sorted(groups.items()):
+                for reached in range(reached, width):  # windows end with their document
+                    at = np.arange(n) + reached
+                    window += sums[np.where(at < first[1:][doc], at, n)]
+                reached, end = width, np.minimum(np.arange(n) + width, first[1:][doc])
+                length = np.maximum(np.sqrt(np.einsum("ij,ij->i", window, window)), 1e-12)
+                products = window @ wanted[width].T
+                near, which = np.nonzero(products >= rule.cosine * length[:, None])
+                cosine = products[near, which] / length[near]
+                # No subsequence is longer than the number of the window's words that the item has.
+                size = begins[end[near]] - begins[near]
+                at = np.repeat(begins[near] - np.cumsum(size) + size, size) + np.arange(size.sum())
+                shared = np.add.reduceat(has[width][np.repeat(which, size), terms[at]], np.cumsum(size) - size, dtype=np.int64) if len(at) else size
+                lengths = np.array([len(item.terms) for item in group])
+                enough = 100 * shared >= min(rule.verbatim, rule.paraphrase) * lengths[which]
+                for w, i, cosine in zip(near[enough].tolist(), which[enough].tolist(), cosine[enough].tolist()):
                     item, words = group[i], terms[begins[w] : begins[end[w]]].tolist()
                     share = 100 * _lcs(item.terms.tolist(), words) // len(item.terms)
                     if share < rule.paraphrase:
@@ -210,7 +244,7 @@ def _finder(items: list[Item], vectors: np.ndarray, rule: Search) -> Callable[[B
                     answer = 100 * _lcs(item.terms[-item.answer :].tolist(), words) // item.answer if item.answer else 100
                     if share >= rule.verbatim or answer >= rule.answer:
                         start = int(begins[w] - begins[first[doc[w]]])
-                        row = (share, answer, float(cosines[w, i]), start, start + len(words), item.item_id)
+                        row = (share, answer, cosine, start, start + len(words), item.item_id)
                         best[int(doc[w]), id(item)] = max(row, best.get((int(doc[w]), id(item)), row))
             rows = [(d, *row) for (d, _), row in best.items()]
             d, share, answer, cosine, start, end, item_id = zip(*rows) if rows else [()] * 7
