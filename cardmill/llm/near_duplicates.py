@@ -217,7 +217,11 @@ def _links_between_parts(members: DataFrame, whole: DataFrame, near: Near) -> Da
             F.ceil(F.col("all") / BLOCK).cast("int").alias("rights"),
         )
     )
-    rows = sized.join(heads, "head").withColumn("hash", F.xxhash64("id"))
+    # As a table its size is known: members stay in place while it is small enough to
+    # broadcast, and the members of a busy head don't meet in one task.
+    spark, path = members.sparkSession, work_area(members.sparkSession, "near-heads")
+    heads.write.parquet(path)
+    rows = sized.join(spark.read.parquet(path), "head").withColumn("hash", F.xxhash64("id"))
     block = lambda n: F.pmod("hash", F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     left = rows.where("part <> main").select("head", "id", "part", "n", F.lit(0).alias("side"), block("lefts").alias("i"), every("rights").alias("j"))

@@ -200,7 +200,11 @@ def _counted(spans: DataFrame, rule: Passage) -> DataFrame:
     windows have the same anchor, so none lies outside the spans of its anchor."""
     each = spans.select("anchor", "span", "twice", F.posexplode("windows").alias("low", "window"))
     again = each.groupBy("window").agg(F.count("*").alias("n"), F.max("twice").alias("twice")).where("n > 1 or twice")
-    return each.join(again.select("window"), "window", "left_semi").select(
+    # As a table its size is known, so that Spark can send it to the spans instead of
+    # bringing all copies of a busy window together.
+    spark, path = spans.sparkSession, work_area(spans.sparkSession, "repeated-windows")
+    again.select("window").write.parquet(path)
+    return each.join(spark.read.parquet(path), "window", "left_semi").select(
         "anchor", "span", "low", (F.col("low") + rule.size).alias("high")
     )
 
