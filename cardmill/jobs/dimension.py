@@ -72,7 +72,7 @@ def _merge(
     source = checked_source(spark, base_dir, load_date, as_of)
     if target is None:
         target = read_table(spark, base_dir, "holder_versions")
-    merged = scd.apply_scd2(target, source, as_of, spec)
+    merged = scd.apply_scd2(target.select(*DIMENSION_NAMES), source, as_of, spec)
     return publish_snapshot(spark, merged, out_dir or work_area(spark, "users_dimension"))
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from cardmill.operators import extracts as ex
 from cardmill.operators import scd
+from cardmill.schemas import DIMENSION_NAMES
 from cardmill.sources.storage import append_partitions, clear_partitions, publish_table, replace_all, replace_partitions
 
 log = logging.getLogger(__name__)
@@ -182,7 +183,7 @@ def publish_extracts(
                 source, _ = scd.drop_duplicate_keys(source)
             else:
                 scd.assert_unique_keys(source)
-            merged = scd.apply_scd2(dimension, source, as_of)
+            merged = scd.apply_scd2(dimension.select(*DIMENSION_NAMES), source, as_of)
             snapshot = f"{gold_table_path(gold_root, table)}/snapshots/{dt.datetime.now():%Y%m%d%H%M%S%f}"
             merged.write.mode("errorifexists").parquet(snapshot)
             publish_table(spark, f"gold_{table}", snapshot)
