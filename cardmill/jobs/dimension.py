@@ -21,6 +21,7 @@ from cardmill.operators import dimension as dim
 from cardmill.operators import extracts as ex
 from cardmill.operators import scd
 from cardmill.operators.audit import add_create_columns
+from cardmill.plans.late_history import UserHistory
 from cardmill.schemas import DIMENSION_COLUMNS, DIMENSION_NAMES, TRACKED_COLUMNS, struct_of
 from cardmill.session import work_area
 from cardmill.sources.storage import publish_table
@@ -201,3 +202,22 @@ def scd_trial_change_set(spark: SparkSession, base_dir: str) -> DataFrame:
             "id": F.when(F.col("_r") == 21, F.lit(max_id + 1).cast("bigint")).otherwise(F.col("id")),
         }
     ).drop("_r")
+
+
+def user_dimension_history_depth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Versions per user and the days between them."""
+    return dim.history_depth(read_table(spark, base_dir, "holder_versions"))
+
+
+def user_history_late_loads(
+    spark: SparkSession, base_dir: str, loads: list[dt.date] | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """User versions over all loads, merged one at a time in the order ``loads`` (default:
+    the latest first).  A run on an earlier ``out_dir`` goes on from its history."""
+    users = read_table(spark, base_dir, "cardholders")
+    if loads is None:
+        loads = sorted((day for (day,) in users.select("load_date").distinct().collect()), reverse=True)
+    history = UserHistory(spark, out_dir or work_area(spark, "user_history"))
+    for day in loads:
+        history.merge(day, users.where(F.col("load_date") == F.lit(day)))
+    return history.versions()

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from cardmill.jobs.extracts import silver_datasets
 from cardmill.operators import analytics as an
-from cardmill.operators import fraud
+from cardmill.operators import drift, fraud, merchants, reconciliation
 from cardmill.operators import quality as q
 from cardmill.operators.sharing import masked_transactions
+from cardmill.schemas import DATASET_TABLES
 from cardmill.session import work_area
 from cardmill.sources.storage import replace_all
 from cardmill.sources.tables import read_table
@@ -172,6 +173,33 @@ def linked_user_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return fraud.linked_user_groups(_txns(spark, base_dir), read_table(spark, base_dir, "cards"))
 
 
+def card_expiry_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transactions on cards past their expiry month, per tenant and brand."""
+    return fraud.card_expiry_exposure(_txns(spark, base_dir), read_table(spark, base_dir, "cards"))
+
+
+def merchant_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each merchant's first transaction day and tenant."""
+    return merchants.merchant_first_seen(_txns(spark, base_dir))
+
+
+def merchant_theft_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merchants used by more stolen cards than chance explains."""
+    return merchants.merchant_theft_points(_txns(spark, base_dir), read_table(spark, base_dir, "cards"))
+
+
+def delivery_drift_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every delivery, column by column, against the client's earlier ones."""
+    return drift.delivery_drift({dataset: read_table(spark, base_dir, table) for dataset, table in DATASET_TABLES.items()})
+
+
+def gold_transaction_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What became of every delivered transaction in the gold extracts."""
+    return reconciliation.gold_transaction_reconciliation(
+        _txns(spark, base_dir), read_table(spark, base_dir, "cards"), read_table(spark, base_dir, "cardholders")
+    )
+
+
 def masked_transactions_share(spark: SparkSession, base_dir: str, secret: bytes | None = None) -> DataFrame:
     """Debit and credit transactions with tokens for cards and users.  Without
     ``secret``, the session makes one up and keeps it, so its tokens agree."""

@@ -236,3 +236,20 @@ r AS (SELECT v.*, row_number() OVER (PARTITION BY v.UserId ORDER BY v.StartDate)
 SELECT UserId, StartDate, list_sort(list_filter([{", ".join(f"CASE WHEN {c} IS DISTINCT FROM p_{c} THEN '{c}' END" for c in TRACKED_COLUMNS)}], lambda x: x IS NOT NULL)) AS changed_columns
 FROM r WHERE rn > 1
 """
+
+
+def history_depth(dimension: DataFrame) -> DataFrame:
+    """Versions per user and the days from each one's start to the next one's.  Repeated
+    rows count once; rows without a user are left out."""
+    starts = dimension.where("UserId is not null").distinct().groupBy("UserId").agg(F.sort_array(F.collect_list("StartDate")).alias("starts"))
+    later = F.slice("starts", F.lit(2), F.size("starts"))
+    days = F.transform(later, lambda start, i: F.datediff(start, F.get("starts", i)))
+    return starts.select("UserId", F.size("starts").cast("long").alias("versions"), days.alias("days_between"))
+
+
+USER_DIMENSION_HISTORY_DEPTH_DUCKDB_SQL = """
+WITH v AS (SELECT DISTINCT * FROM holder_versions WHERE UserId IS NOT NULL),
+g AS (SELECT UserId, StartDate, StartDate - lag(StartDate) OVER (PARTITION BY UserId ORDER BY StartDate) AS days FROM v)
+SELECT UserId, count(*) AS versions, coalesce(list(CAST(days AS INTEGER) ORDER BY StartDate, days) FILTER (days IS NOT NULL), []) AS days_between
+FROM g GROUP BY UserId
+"""

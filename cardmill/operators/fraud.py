@@ -8,15 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.functions.money import money_value
+from cardmill.functions.text import month_of
 from cardmill.operators.analytics import AMOUNT_VALUE_DUCKDB
 from cardmill.operators.components import connected_components
 from cardmill.operators.quality import DEDUPE_TRANSACTIONS_DUCKDB_SQL, dedupe_transactions
 
 HOUR, DAY = 3600, 86400
+MONTH_PATTERN = "^(0[1-9]|1[0-2])/[0-9]{4}$"
 TIME_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
 
-def _clock_seconds(name: str) -> Column:
+def clock_seconds(name: str) -> Column:
     """Seconds since 1970 of clock time text, whatever the session's time zone; else null."""
     day = F.unix_date(F.substring(name, 1, 10).try_cast("date")).cast("long")
     hour, minute, second = (F.substring(name, at, 2).try_cast("long") for at in (12, 15, 18))
@@ -33,7 +35,7 @@ def card_velocity_features(txns: DataFrame) -> DataFrame:
     beginning with the uses of the day before, so a card that carries a large part of
     all rows is spread over as many tasks as it has days.
     """
-    rows = dedupe_transactions(txns).withColumn("_at", _clock_seconds("date")).where("_at is not null")
+    rows = dedupe_transactions(txns).withColumn("_at", clock_seconds("date")).where("_at is not null")
     value = money_value("amount").try_cast("decimal(28,6)")
     seconds = rows.groupBy("card_id", "_at").agg(F.count("*").alias("n"), F.count(value).alias("n_values"), F.sum(value).alias("value"))
     zero, none = F.lit(0).cast("long"), F.lit(0).cast("decimal(38,6)")
@@ -95,3 +97,36 @@ def linked_user_groups(txns: DataFrame, cards: DataFrame) -> DataFrame:
     )
     sizes = found.groupBy("group_id").agg(F.count("*").alias("group_users"))
     return found.join(sizes, "group_id").select("client_id", "group_id", "group_users")
+
+
+def card_expiry_exposure(txns: DataFrame, cards: DataFrame) -> DataFrame:
+    """Transactions made after their card's last month, per tenant and brand.
+
+    Transactions are added up per card and month before they meet the cards.  A card's
+    latest delivery with a readable month decides.
+    """
+    value = money_value("amount").try_cast("decimal(28,6)")
+    uses = dedupe_transactions(txns).groupBy("client_code", "card_id", month_of("date").alias("month")).agg(
+        F.count("*").alias("n"), F.sum(value).alias("value")
+    )
+    brand = F.upper(F.trim("card_brand"))
+    last_month = F.concat_ws("-", F.substring("expires", 4, 4), F.substring("expires", 1, 2))
+    newest = F.struct(
+        -F.unix_date("load_date"), -F.replace(last_month, F.lit("-")).cast("int"), brand.isNull(), brand.alias("brand"), last_month.alias("last_month")
+    )
+    known = cards.where(F.col("expires").rlike(MONTH_PATTERN)).groupBy(F.col("id").alias("card_id")).agg(F.min(newest).alias("card"))
+    exposed = uses.join(known, "card_id").where("month > card.last_month")
+    return exposed.groupBy("client_code", F.col("card.brand").alias("brand")).agg(
+        F.sum("n").alias("txn_rows"), F.countDistinct("card_id").alias("cards"), F.round(F.sum("value").cast("double"), 2).alias("spend")
+    )
+
+
+CARD_EXPIRY_EXPOSURE_DUCKDB_SQL = f"""
+WITH k AS (SELECT id, substr(expires, 4) || '-' || substr(expires, 1, 2) AS last_month, upper(trim(card_brand, ' ')) AS brand
+           FROM cards WHERE regexp_matches(expires, '{MONTH_PATTERN}')
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY load_date DESC, last_month DESC, brand NULLS LAST) = 1)
+SELECT client_code, brand, count(*) AS txn_rows, count(DISTINCT card_id) AS cards,
+       round(CAST(sum(CAST({AMOUNT_VALUE_DUCKDB} AS DECIMAL(28, 6))) AS DOUBLE), 2) AS spend
+FROM ({DEDUPE_TRANSACTIONS_DUCKDB_SQL}) t JOIN k ON t.card_id = k.id AND substr(t.date, 1, 7) > k.last_month
+GROUP BY client_code, brand
+"""
