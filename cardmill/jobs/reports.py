@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from cardmill.jobs.extracts import silver_datasets
 from cardmill.operators import analytics as an
-from cardmill.operators import drift, fraud, merchants, reconciliation
+from cardmill.operators import drift, fraud, merchants, reconciliation, segments
 from cardmill.operators import quality as q
 from cardmill.operators.sharing import masked_transactions
 from cardmill.schemas import DATASET_TABLES
 from cardmill.session import work_area
-from cardmill.sources.storage import replace_all
+from cardmill.sources.storage import path_exists, replace_all
 from cardmill.sources.tables import read_table
 
 #: Session setting that holds the secret of shared tokens.
@@ -200,6 +200,16 @@ def gold_transaction_reconciliation(spark: SparkSession, base_dir: str) -> DataF
     )
 
 
+def user_payment_segments(spark: SparkSession, base_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Users in ``k`` groups by how they pay.  The segments are saved as
+    ``<out>/segments.json``; a run that finds them there places its users by them."""
+    out = out_dir or work_area(spark, "payment_segments")
+    path, habits = f"{out}/segments.json", segments.payment_habits(_txns(spark, base_dir))
+    if not path_exists(spark, path):
+        segments.find_segments(habits, k).save(spark, path)
+    return segments.Segments.load(spark, path).place(habits)
+
+
 def masked_transactions_share(spark: SparkSession, base_dir: str, secret: bytes | None = None) -> DataFrame:
     """Debit and credit transactions with tokens for cards and users.  Without
     ``secret``, the session makes one up and keeps it, so its tokens agree."""
