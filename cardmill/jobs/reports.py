@@ -12,6 +12,7 @@ from cardmill.operators import analytics as an
 from cardmill.operators import drift, fraud, merchants, reconciliation, segments
 from cardmill.operators import quality as q
 from cardmill.operators.sharing import masked_transactions
+from cardmill.plans import erasure
 from cardmill.schemas import DATASET_TABLES
 from cardmill.session import work_area
 from cardmill.sources.storage import path_exists, replace_all
@@ -219,3 +220,15 @@ def masked_transactions_share(spark: SparkSession, base_dir: str, secret: bytes
         secret = kept.encode()
     datasets = silver_datasets(spark, base_dir)
     return masked_transactions(datasets["transactions"], datasets["cards"], datasets["users"], secret)
+
+
+def erase_departed_users(
+    spark: SparkSession, base_dir: str, users: list[int] | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """All tables written anew without ``users`` (default: those without an active
+    version); what was removed for each.  A run on the same ``out_dir`` completes a stopped one."""
+    tables = {name: read_table(spark, base_dir, name) for name in erasure.USER_COLUMNS}
+    gone = erasure.departed_users(tables["holder_versions"])
+    if users is not None:
+        gone = spark.createDataFrame([(user,) for user in set(users)], "UserId long")
+    return erasure.erase_users(tables, gone, out_dir or work_area(spark, "erased_users"))
