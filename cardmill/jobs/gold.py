@@ -64,7 +64,7 @@ def gold_contract_conform(spark: SparkSession, base_dir: str, as_of: AsOf = None
     extract = ex.debit_transactions_extract(views["transactions"], views["cards"], views["users"])
     contracts = read_table(spark, base_dir, "extract_contract")
     declared = ct.declared_columns(contracts, "TransData_Debit")
-    ct.conform(extract, declared).write.mode("overwrite").parquet(out_dir or work_area(spark, "conformed_debit"))
+    ct.write_conformed(extract, declared, out_dir or work_area(spark, "conformed_debit"))
     return ct.conformance_report(spark, extract, contracts, "TransData_Debit")
 
 

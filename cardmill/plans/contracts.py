@@ -4,11 +4,15 @@ The contract table lists, per contract, each column's position, name and
 Spark SQL type.  ``conform`` shapes a frame to a contract (contract columns
 only, in contract order, cast, missing ones null) and ``conformance_report``
 says which columns matched, needed a cast, are missing or are extra.
+A value that its declared type cannot hold, such as an id beyond an ``int``, is
+null in the conformed rows; ``write_conformed`` keeps such rows as they were.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,15 +51,37 @@ def declared_columns(contracts: DataFrame, contract_name: str) -> list[tuple[str
     return [(r[0], r[1].strip().lower()) for r in rows]
 
 
+#: Greatest value of each whole-number type.
+_GREATEST = {"tinyint": 2**7 - 1, "smallint": 2**15 - 1, "int": 2**31 - 1, "bigint": 2**63 - 1}
+
+
+def _fitted(df: DataFrame, name: str, dtype: str) -> Column:
+    """A column in its declared type; null where a value does not fit."""
+    if name not in df.columns:
+        return F.lit(None).cast(dtype)
+    greatest = _GREATEST.get(dtype)
+    if greatest and df.schema[name].dataType.simpleString() in _GREATEST:
+        # A comparison is far cheaper than a failed cast, and all ids may be too large.
+        return F.when(F.col(name).between(-greatest - 1, greatest), F.col(name)).try_cast(dtype)
+    return F.col(name).try_cast(dtype)
+
+
 def conform(df: DataFrame, declared: list[tuple[str, str]]) -> DataFrame:
     """Contract columns only, in contract order, cast to the declared type."""
-    present = set(df.columns)
-    return df.select(
-        *[
-            (F.col(name) if name in present else F.lit(None)).cast(dtype).alias(name)
-            for name, dtype in declared
-        ]
-    )
+    return df.select(*[_fitted(df, name, dtype).alias(name) for name, dtype in declared])
+
+
+def write_conformed(df: DataFrame, declared: list[tuple[str, str]], path: str) -> None:
+    """Write the conformed rows to ``path``.  Rows with values that do not fit are also
+    written whole to ``<path>/_misfits``, with the names of these columns in ``misfits``."""
+    recast = [(n, t) for n, t in declared if n in df.columns and df.schema[n].dataType.simpleString() != t]
+    lost = {n: F.col(n).isNotNull() & _fitted(df, n, t).isNull() for n, t in recast}
+    is_misfit = reduce(Column.__or__, lost.values(), F.lit(False))
+    written = Observation()
+    conform(df.observe(written, F.count_if(is_misfit).alias("misfits")), declared).write.mode("overwrite").parquet(path)
+    if written.get["misfits"]:
+        names = F.array_compact(F.array(*[F.when(is_lost, F.lit(n)) for n, is_lost in lost.items()]))
+        df.filter(is_misfit).withColumn("misfits", names).write.parquet(f"{path.rstrip('/')}/_misfits")
 
 
 def conformance_report(spark: SparkSession, df: DataFrame, contracts: DataFrame, contract_name: str) -> DataFrame:
