@@ -26,7 +26,7 @@ from cardmill.operators import extracts as ex
 from cardmill.operators import scd
 from cardmill.plans.gold import EXTRACTS, ROUTES, compute_extract
 from cardmill.schemas import DATASET_TABLES, DECLARED_COLUMNS, DIMENSION_COLUMNS, DIMENSION_NAMES, struct_of
-from cardmill.sources.storage import path_exists
+from cardmill.sources.storage import append_partitions, path_exists
 
 USERS_TABLE = "users"
 CLIENT_TABLES = [*(table for table, _ in ROUTES.values()), USERS_TABLE]
@@ -102,7 +102,7 @@ def build_client_tables(
             if table == USERS_TABLE:
                 found, left_out = user_versions(found)
                 left_out.write.parquet(f"{root}/runs/{run}/left_out")
-            found.withColumn("name", _table_name(table)).write.mode("append").partitionBy("name").parquet(tables)
+            append_partitions(found.withColumn("name", _table_name(table)), tables, ["name"])
         counts = changed.select("client_code", "loads", F.explode(F.array(*map(F.lit, CLIENT_TABLES))).alias("table_name"))
         written = spark.read.schema("name string").parquet(tables).groupBy("name").agg(F.count("*").alias("n"))
         counts = counts.withColumn("name", _table_name(F.col("table_name"))).join(written, "name", "left")
