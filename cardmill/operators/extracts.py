@@ -4,9 +4,9 @@ Four extracts are Spark SQL over the datasets registered as views ``cards``,
 ``users`` and ``transactions`` (silver form, with audit columns); two are
 DataFrame functions of (transactions, cards, users).  All are lazy plans:
 Catalyst prunes each scan to the columns used and pushes the literal
-card-type filters below the joins.  No side is forced to broadcast; AQE
-switches a join to broadcast only when the measured side is small, and
-splits skewed card or user keys otherwise.
+card-type filters below the joins.  No side is forced to broadcast.  In the
+SQL extracts AQE switches a join to broadcast when the measured side is small;
+the transaction extracts hash the cards and users of each partition.
 
 Two card-type rules coexist on purpose: card extracts keep any card whose
 upper-cased type contains DEBIT / CREDIT (so 'Debit (Prepaid)' and 'credit'
@@ -153,7 +153,9 @@ def transaction_extract(
     """Transactions on cards of exactly ``card_type``, with card and user details.
 
     Inner join to the cards of that type on the card id, then a left join to
-    users on the transaction's own client id (not the card owner's).
+    users on the transaction's own client id (not the card owner's).  Both joins
+    hash the cards and users of a partition and let the transactions pass by, so a
+    card or user with a large part of all transactions takes no more memory.
     """
     c = cards.filter(F.col("card_type") == card_type).select(
         F.col("id").alias("_card"),
@@ -162,8 +164,8 @@ def transaction_extract(
         F.col("card_number").alias("CardNumber"),
     )
     u = users.select(F.col("id").alias("_user"), F.col("name").alias("UserName"))
-    joined = transactions.join(c, F.col("card_id") == F.col("_card"), "inner").join(
-        u, F.col("client_id") == F.col("_user"), "left"
+    joined = transactions.join(c.hint("shuffle_hash"), F.col("card_id") == F.col("_card"), "inner").join(
+        u.hint("shuffle_hash"), F.col("client_id") == F.col("_user"), "left"
     )
     cols = [
         F.col("client_id").alias("UserId"),

@@ -4,10 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from cardmill.jobs.extracts import debit_transactions_extract
 from cardmill.session import work_area
 from cardmill.sources import storage
 
 
+def test_transactions_are_not_sorted_for_the_extracts(spark, sf001):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)
+    try:
+        plan = debit_transactions_extract(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert plan.count("ShuffledHashJoin") == 2
+    assert "Sort " not in plan
+
+
 def test_more_partitions_than_open_files_are_written_whole(spark):
     setting, rows = "spark.sql.maxConcurrentOutputFileWriters", 3 * storage.OPEN_FILES
     before, path = spark.conf.get(setting, None), work_area(spark, "many_partitions")
