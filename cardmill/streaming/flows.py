@@ -180,6 +180,9 @@ def bronze_ingest(stream: DataFrame, bronze_root: str, checkpoint: str) -> DataF
     def process(batch: DataFrame, batch_no: int) -> None:
         lines = _arrived(batch.sparkSession, batch, f"{bronze_root.rstrip('/')}/_arrived", batch_no)
         touched = lines.filter(F.col("batch") == batch_no).select(*LANE_KEY).distinct()
+        # Lines of other loads are left out before the join, which would shuffle them all.
+        loads = [r[0] for r in touched.select("load_date").distinct().collect()]
+        lines = lines.filter(F.col("load_date").isin(loads))
         lines = lines.join(touched, LANE_KEY, "left_semi").drop("batch").persist()
         write_bronze(lines, lines.select(*FILE_KEY).distinct(), bronze_root)
         lines.unpersist()
