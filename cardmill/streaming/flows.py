@@ -94,16 +94,20 @@ def dedupe_transactions(stream: DataFrame, sink: str, checkpoint: str) -> DataFr
     def process(batch: DataFrame, batch_no: int) -> None:
         spark = batch.sparkSession
         rows = with_fingerprint(batch.distinct(), batch.columns, "_row", null_safe=True)
-        loads = rows.select("id", "load_date")
+        loads, seen = rows.select("id", "load_date"), None
         if path_exists(spark, seen_path):
             seen = spark.read.schema("id long, load_date date, _row string, batch long").parquet(seen_path)
-            seen = seen.filter(F.col("batch") < batch_no)
+            # Only what was seen of the batch's own ids matters; the rest is passed over once.
+            ids = batch.select(F.col("id").alias("_id")).distinct()
+            seen = seen.filter(F.col("batch") < batch_no).join(ids, F.col("id").eqNullSafe(F.col("_id")), "left_semi").persist()
             rows = rows.join(seen.select("_row"), "_row", "left_anti")
             loads = loads.unionByName(seen.select("id", "load_date"))
         first = loads.groupBy(F.col("id").alias("_id")).agg(F.min("load_date").alias("_first"))
         rows = rows.join(first, (F.col("id") == F.col("_id")) & (F.col("_first") < F.col("load_date")), "left_anti")
         target = f"{out_path}/batch={batch_no}"
         rows.select(*batch.columns).write.mode("overwrite").parquet(target)
+        if seen is not None:
+            seen.unpersist()
         passed = with_fingerprint(spark.read.schema(batch.schema).parquet(target), batch.columns, "_row", null_safe=True)
         passed.select(F.col("id").cast("long"), "load_date", "_row").write.mode("overwrite").parquet(f"{seen_path}/batch={batch_no}")
 
