@@ -67,7 +67,9 @@ def _number_shift(numbers: DataFrame, totals: DataFrame) -> DataFrame:
     known = totals.where("filled > 0 and earlier_filled > 0").select(*SERIES, "load_date", "filled", "earlier_filled")
     delivery = [*SERIES, "load_date"]
     up_to = Window.partitionBy(*delivery, "block").orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = spread.join(known, delivery).withColumn("step", step).withColumn("sum", F.sum("step").over(up_to))
+    steps = spread.join(known, delivery).select(*delivery, "filled", "earlier_filled", "block", "number", step.alias("step"))
+    # The joins leave all numbers of a client's table together, which would do for the window.
+    sums = steps.repartition(*delivery, "block").withColumn("sum", F.sum("step").over(up_to))
     blocks = sums.groupBy(*delivery, "filled", "earlier_filled", "block").agg(
         F.max("sum").alias("high"), F.min("sum").alias("low"), F.sum("step").alias("total")
     )
