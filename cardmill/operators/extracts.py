@@ -58,6 +58,14 @@ WHERE upper(c.card_type) LIKE '%{word}%'
 DEBIT_CARD_EXTRACT_SQL = _CARD_EXTRACT_SQL.replace("{process}", "DebitCardExtract").replace("{word}", "DEBIT")
 CREDIT_CARD_EXTRACT_SQL = _CARD_EXTRACT_SQL.replace("{process}", "CreditCardExtract").replace("{word}", "CREDIT")
 
+CREDIT_LIMITS_SQL = f"""
+SELECT client_id,
+       sum(CASE WHEN replace(credit_limit, '$', '') RLIKE '{MONEY_SQL_PATTERN}'
+                THEN CAST(replace(credit_limit, '$', '') AS DOUBLE) END) AS total_credit_limit
+FROM cards
+GROUP BY client_id
+"""
+
 USERS_EXTRACT_SQL = f"""
 SELECT
   CAST(:as_of AS DATE) AS StartDate,
@@ -87,14 +95,10 @@ SELECT
   u.update_user AS UpdateUser,
   '' AS UpdateProcess{{client}}
 FROM users u
-LEFT JOIN (
-  SELECT client_id,
-         sum(CASE WHEN replace(credit_limit, '$', '') RLIKE '{MONEY_SQL_PATTERN}'
-                  THEN CAST(replace(credit_limit, '$', '') AS DOUBLE) END) AS total_credit_limit
-  FROM cards
-  GROUP BY client_id
-) agg ON u.id = agg.client_id
+LEFT JOIN ({CREDIT_LIMITS_SQL}) agg ON u.id = agg.client_id
 """
+#: The same extract where the credit limits were summed up before, as dataset ``credit_limits``.
+USERS_WITH_LIMITS_SQL = USERS_EXTRACT_SQL.replace(f"({CREDIT_LIMITS_SQL})", "credit_limits")
 
 TRANSACTIONS_EXTRACT_SQL = "SELECT *{client} FROM transactions"
 

@@ -58,6 +58,12 @@ def _arrived(spark: SparkSession, batch: DataFrame, folder: str, batch_no: int)
     return spark.read.schema(schema).parquet(folder).filter(F.col("batch") <= batch_no)
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    """``rows``, computed once and read back from ``folder``."""
+    rows.write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def silver_append(stream: DataFrame, sink: str, checkpoint: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Transactions with silver audit columns, appended as deliveries arrive."""
     audited = stream.transform(add_audit_columns(batch_id("transactions"), as_of))
@@ -209,11 +215,13 @@ def scd2_apply(
 
     Each load has a snapshot, made from the one before it (or ``start``) and all
     rows of the load that have arrived.  A batch makes the snapshots anew from
-    its first load on.  Returns the latest snapshot.
+    its first load on.  The credit limits of ``cards`` are summed up once for all
+    loads.  Returns the latest snapshot.
     """
     root = root.rstrip("/")
     snapshots = f"{root}/snapshots"
     outer = stream.sparkSession
+    limits = _written(ex.run_sql_extract(outer, ex.CREDIT_LIMITS_SQL, {"cards": cards}), f"{root}/credit_limits")
 
     def snapshot(load_date: dt.date) -> str:
         return f"{snapshots}/load_date={load_date}"
@@ -223,15 +231,17 @@ def scd2_apply(
         # the stream's session, which does not see views registered by the job).
         users = _arrived(outer, batch, f"{root}/deliveries", batch_no)
         dated = users.filter(F.col("load_date").isNotNull())
-        loads = sorted(r[0] for r in dated.select("load_date").distinct().collect())
-        first = dated.filter(F.col("batch") == batch_no).agg(F.min("load_date")).first()[0]
+        arrived = dict(dated.groupBy("load_date").agg(F.max("batch")).collect())
+        loads = sorted(arrived)
+        first = min((load for load, last in arrived.items() if last == batch_no), default=None)
         for i, load_date in enumerate(loads):
             if first is None or load_date < first:
                 continue
             previous = outer.read.parquet(snapshot(loads[i - 1])) if i else start.select(*DIMENSION_NAMES)
             delivery = users.filter(F.col("load_date") == F.lit(load_date)).drop("batch")
-            views = {"users": silver_form(delivery, "users", load_date), "cards": silver_form(cards, "cards", load_date)}
-            source = scd.distinct_source(ex.run_sql_extract(outer, ex.USERS_EXTRACT_SQL, views, load_date))
+            views = {"users": silver_form(delivery, "users", load_date), "credit_limits": limits}
+            source = scd.distinct_source(ex.run_sql_extract(outer, ex.USERS_WITH_LIMITS_SQL, views, load_date))
+            source = _written(source, f"{root}/sources/load_date={load_date}")
             clean, dups = scd.drop_duplicate_keys(source)
             dups.write.mode("overwrite").parquet(f"{root}/left_out/load_date={load_date}")
             scd.apply_scd2(previous, clean, load_date).write.mode("overwrite").parquet(snapshot(load_date))
