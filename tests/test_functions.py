@@ -102,3 +102,11 @@ def test_with_fingerprint_matches_column_form(spark):
     a = with_fingerprint(df, ["d", "s"], null_safe=True).select("k", "fingerprint")
     b = df.select("k", null_safe_fingerprint(df, ["d", "s"]).alias("fingerprint"))
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_number_texts_keep_plans_small(spark):
+    values = [1.5, -1.25e7, 12345678.912345, 1e-5, -3.25e-9, 1e22, float("nan"), float("-inf"), None]
+    texts = ["1.5", "-12500000.0", "12345678.912345", "0.00001", "-0.00000000325", "1" + "0" * 22 + ".0", "NaN", "-Infinity", None]
+    found = spark.createDataFrame(list(enumerate(values)), "i int, v double").select("i", double_text("v").alias("t"))
+    assert [r["t"] for r in found.orderBy("i").collect()] == texts
+    assert found._jdf.queryExecution().logical().toString().count("regexp_extract") <= 4
